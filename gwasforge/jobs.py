@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from gwasforge import config
 from gwasforge.functions.keys import with_index_key, with_variant_key
 from gwasforge.operators import aggregates, annotate, filters, intervals
-from gwasforge.plans import exports
+from gwasforge.plans import batch, exports
 from gwasforge.schemas import GENE_TYPES, INDEX_COLUMNS, STUDY_COLUMNS, conform
 from gwasforge.sources import catalog, readers
 
@@ -389,3 +389,216 @@ FROM ({merged_loci_sql("SELECT study_id, chrom, pos - 500000 AS lo, pos + 500000
 
 MERGED_GENE_REGIONS_SQL = f"""SELECT chr, lo AS region_start, hi AS region_end, n AS n_genes
 FROM ({merged_loci_sql('SELECT chr, start AS lo, "end" AS hi FROM gene_index', "chr")}) t"""
+
+
+# ---- catalog -------------------------------------------------------------
+
+def discover_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Study datasets under the raw root: study_id, path, n_objects, has_success."""
+    return study_catalog(spark, tables_dir)
+
+
+def finished_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies whose export committed, in either folder layout."""
+    return catalog.finished_studies(export_listing(spark, tables_dir), EXPORT_ROOT)
+
+
+def half_written_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export folders with objects but no commit marker."""
+    return catalog.half_written_exports(export_listing(spark, tables_dir), EXPORT_ROOT)
+
+
+def pending_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed studies without a committed export: study_id, path."""
+    pending = catalog.pending_studies(study_catalog(spark, tables_dir),
+                                      finished_studies(spark, tables_dir))
+    return pending.select("study_id", "path")
+
+
+def study_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed studies numbered in path order and cut into batches of 1,000."""
+    return catalog.study_batches(study_catalog(spark, tables_dir)).select("study_id", "position", "batch")
+
+
+def manifest_unknown_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest values that name no listed study, with their line counts."""
+    return catalog.manifest_unknown_ids(manifest_lines(spark, tables_dir), study_catalog(spark, tables_dir))
+
+
+def study_id_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study of every raw and export object: source, path, study_id."""
+    return catalog.object_study_ids(raw_listing(spark, tables_dir), RAW_ROOT,
+                                    export_listing(spark, tables_dir), EXPORT_ROOT)
+
+
+def export_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region and slim export rows per listed study, zeros included."""
+    return exports.export_row_counts(study_catalog(spark, tables_dir),
+                                     region_export_rows(spark, tables_dir),
+                                     slim_export_rows(spark, tables_dir))
+
+
+_RAW_SEG = f"split_part(substr(path, {len(RAW_ROOT) + 1}), '/', 1)"
+_EXP_SEG = f"split_part(substr(path, {len(EXPORT_ROOT) + 1}), '/', 1)"
+
+_LISTED = f"""listed AS (
+  SELECT regexp_replace(seg, '\\.parquet$', '') AS study_id, '{RAW_ROOT}' || seg || '/' AS path,
+         count(*) AS n_objects, bool_or(p = '{RAW_ROOT}' || seg || '/_SUCCESS') AS has_success
+  FROM (SELECT path AS p, {_RAW_SEG} AS seg FROM study_files
+        WHERE starts_with(path, '{RAW_ROOT}')) o
+  WHERE ends_with(seg, '.parquet') AND length(seg) > 8
+  GROUP BY seg)"""
+
+_FINISHED = f"""finished AS (
+  SELECT CASE WHEN starts_with(seg, 'study_id=') THEN substr(seg, 10) ELSE seg END AS study_id,
+         min(CASE WHEN starts_with(seg, 'study_id=') THEN 'keyed' ELSE 'plain' END) AS layout
+  FROM (SELECT path AS p, {_EXP_SEG} AS seg FROM export_files
+        WHERE starts_with(path, '{EXPORT_ROOT}')) o
+  WHERE seg <> '' AND p = '{EXPORT_ROOT}' || seg || '/_SUCCESS'
+  GROUP BY 1)"""
+
+DISCOVER_STUDIES_SQL = f"WITH {_LISTED} SELECT * FROM listed"
+FINISHED_STUDIES_SQL = f"WITH {_FINISHED} SELECT * FROM finished"
+HALF_WRITTEN_EXPORTS_SQL = f"""SELECT '{EXPORT_ROOT}' || seg || '/' AS folder,
+       CASE WHEN starts_with(seg, 'study_id=') THEN substr(seg, 10) ELSE seg END AS study_id,
+       count(*) AS n_objects, max(modification_time) AS last_modified
+FROM (SELECT path AS p, modification_time, {_EXP_SEG} AS seg FROM export_files
+      WHERE starts_with(path, '{EXPORT_ROOT}')
+        AND strpos(substr(path, {len(EXPORT_ROOT) + 1}), '/') > 0) o
+WHERE seg <> ''
+GROUP BY seg
+HAVING NOT bool_or(p = '{EXPORT_ROOT}' || seg || '/_SUCCESS')"""
+PENDING_STUDIES_SQL = f"""WITH {_LISTED}, {_FINISHED}
+SELECT study_id, path FROM listed WHERE study_id NOT IN (SELECT study_id FROM finished)"""
+STUDY_BATCHES_SQL = f"""WITH {_LISTED}
+SELECT study_id, row_number() OVER (ORDER BY path) AS position,
+       CAST((row_number() OVER (ORDER BY path) - 1) // 1000 + 1 AS INTEGER) AS batch
+FROM listed"""
+MANIFEST_UNKNOWN_IDS_SQL = f"""WITH {_LISTED}
+SELECT study_id, count(*) AS n_entries FROM study_manifest
+WHERE study_id NOT IN (SELECT study_id FROM listed) GROUP BY study_id"""
+STUDY_ID_FROM_PATH_SQL = f"""SELECT 'raw' AS source, path,
+       regexp_replace({_RAW_SEG}, '\\.parquet$', '') AS study_id
+FROM study_files WHERE starts_with(path, '{RAW_ROOT}') AND length(path) > {len(RAW_ROOT)}
+UNION ALL
+SELECT 'export' AS source, path,
+       CASE WHEN starts_with({_EXP_SEG}, 'study_id=') THEN substr({_EXP_SEG}, 10) ELSE {_EXP_SEG} END
+FROM export_files WHERE starts_with(path, '{EXPORT_ROOT}') AND length(path) > {len(EXPORT_ROOT)}"""
+EXPORT_ROW_COUNTS_SQL = f"""WITH {_LISTED}
+SELECT l.study_id, coalesce(r.n, 0) AS region_rows, coalesce(s.n, 0) AS slim_rows
+FROM listed l
+LEFT JOIN (SELECT study_id, count(*) AS n FROM ({REGION_EXPORT_SQL}) x GROUP BY study_id) r
+  ON r.study_id = l.study_id
+LEFT JOIN (SELECT study_id, count(*) AS n FROM ({SLIM_EXPORT_SQL}) y GROUP BY study_id) s
+  ON s.study_id = l.study_id"""
+
+
+# ---- batch runs ------------------------------------------------------------
+
+def _region_pipeline(spark: SparkSession, tables_dir: str):
+    vi, g, p = variant_index(spark, tables_dir), genes(spark, tables_dir), panel(spark, tables_dir)
+    return lambda rows: exports.region_export(rows, vi, g, p)
+
+
+def _slim_pipeline(spark: SparkSession, tables_dir: str):
+    vi = variant_index(spark, tables_dir)
+    return lambda rows: exports.slim_export(rows, vi)
+
+
+def region_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Region export of every listed study, written as one headerless CSV folder per study.
+
+    Refuses to overwrite an existing study folder; studies without selected
+    rows still get a committed, empty folder. Returns the rows written.
+    """
+    out_root = out_root or config.work_path(spark, "region-export")
+    return batch.run_batch(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                           _region_pipeline(spark, tables_dir), out_root, mode="error").rows
+
+
+def slim_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Slim export of every listed study, written as one headerless TSV folder per study."""
+    out_root = out_root or config.work_path(spark, "slim-export")
+    return batch.run_batch(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                           _slim_pipeline(spark, tables_dir), out_root, mode="error", sep="\t").rows
+
+
+def region_export_batch(spark: SparkSession, tables_dir: str, start: int = 1, stop: int | None = 1001,
+                        out_root: str | None = None) -> DataFrame:
+    """Region export of the listing slice ``start <= position < stop`` (default: the first 1,000)."""
+    out_root = out_root or config.work_path(spark, "region-batch")
+    sliced = catalog.study_slice(study_catalog(spark, tables_dir), start, stop)
+    done = batch.run_batch(studies(spark, tables_dir), sliced, _region_pipeline(spark, tables_dir),
+                           out_root, mode="error", completion_table=f"{out_root}/_completed")
+    return done.rows
+
+
+def region_export_overwrite_from(spark: SparkSession, tables_dir: str, start: int = 1719,
+                                 out_root: str | None = None) -> DataFrame:
+    """Re-export every study from listing position ``start`` on, replacing their earlier output."""
+    out_root = out_root or config.work_path(spark, "region-overwrite")
+    sliced = catalog.study_slice(study_catalog(spark, tables_dir), start, None)
+    done = batch.run_batch(studies(spark, tables_dir), sliced, _region_pipeline(spark, tables_dir),
+                           out_root, mode="replace", completion_table=f"{out_root}/_completed")
+    return done.rows
+
+
+def region_export_manifest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Region export of the manifest's studies; fails before writing if one is not listed."""
+    chosen = catalog.select_studies(study_catalog(spark, tables_dir), manifest_lines(spark, tables_dir))
+    out_root = out_root or config.work_path(spark, "region-manifest")
+    done = batch.run_batch(studies(spark, tables_dir), chosen, _region_pipeline(spark, tables_dir),
+                           out_root, mode="error", completion_table=f"{out_root}/_completed")
+    return done.rows
+
+
+def region_export_resume(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export every listed study without a committed export, replacing half-written output."""
+    out_root = out_root or config.work_path(spark, "region-resume")
+    done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                        _region_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
+                        export_listing(spark, tables_dir), EXPORT_ROOT)
+    return done.rows
+
+
+def slim_export_resume(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Slim export of every listed study whose export has not committed."""
+    out_root = out_root or config.work_path(spark, "slim-resume")
+    done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                        _slim_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
+                        export_listing(spark, tables_dir), EXPORT_ROOT, sep="\t")
+    return done.rows
+
+
+def export_all_until_done(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                          round_size: int = config.BATCH_SIZE) -> DataFrame:
+    """Region-export all pending studies in rounds of at most ``round_size``: study_id, n_rows, round."""
+    out_root = out_root or config.work_path(spark, "region-all")
+    return batch.export_until_done(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                                   _region_pipeline(spark, tables_dir), out_root,
+                                   f"{out_root}/_completed", export_listing(spark, tables_dir),
+                                   EXPORT_ROOT, round_size=round_size)
+
+
+def _in_listed(sql: str, where: str) -> str:
+    return f"""WITH {_LISTED}, {_FINISHED},
+numbered AS (SELECT study_id, row_number() OVER (ORDER BY path) AS position FROM listed)
+SELECT * FROM ({sql}) r WHERE r.study_id IN ({where})"""
+
+
+REGION_EXPORT_BATCH_SQL = _in_listed(
+    REGION_EXPORT_SQL, "SELECT study_id FROM numbered WHERE position >= 1 AND position < 1001")
+REGION_EXPORT_OVERWRITE_FROM_SQL = _in_listed(
+    REGION_EXPORT_SQL, "SELECT study_id FROM numbered WHERE position >= 1719")
+REGION_EXPORT_RESUME_SQL = _in_listed(
+    REGION_EXPORT_SQL,
+    "SELECT study_id FROM listed WHERE study_id NOT IN (SELECT study_id FROM finished)")
+SLIM_EXPORT_RESUME_SQL = _in_listed(
+    SLIM_EXPORT_SQL,
+    "SELECT study_id FROM listed WHERE study_id NOT IN (SELECT study_id FROM finished)")
+EXPORT_ALL_UNTIL_DONE_SQL = f"""WITH {_LISTED}, {_FINISHED}
+SELECT l.study_id, coalesce(r.n, 0) AS n_rows
+FROM listed l
+LEFT JOIN (SELECT study_id, count(*) AS n FROM ({REGION_EXPORT_SQL}) x GROUP BY study_id) r
+  ON r.study_id = l.study_id
+WHERE l.study_id NOT IN (SELECT study_id FROM finished)"""

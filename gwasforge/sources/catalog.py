@@ -57,7 +57,7 @@ def discover_studies(raw_listing: DataFrame, raw_root: str) -> DataFrame:
     """
     root = with_slash(raw_root)
     seg = first_segment("path", root)
-    objs = raw_listing.where(is_folder_member("path", root) & seg.endswith(".parquet")).select(
+    objs = raw_listing.where(under_root("path", root) & seg.endswith(".parquet")).select(
         raw_study_id("path", root).alias("study_id"),
         F.col("path"),
         seg.alias("_seg"),

@@ -140,7 +140,9 @@ def read_export(spark: SparkSession, root: str, columns: Sequence[str] = REGION_
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", str(header).lower())
-        .option("nullValue", "")
+        # An unquoted empty field takes the null marker and is read as NULL;
+        # a quoted "" is the empty string. NUL never occurs in the text.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("nanValue", "NaN")
         .option("mode", "FAILFAST")

@@ -41,6 +41,20 @@ CASES = {
     "shared_index_keys": jobs.SHARED_INDEX_KEYS_SQL,
     "hit_counts": jobs.HIT_COUNTS_SQL,
     "gene_chromosomes": jobs.GENE_CHROMOSOMES_SQL,
+    "discover_studies": jobs.DISCOVER_STUDIES_SQL,
+    "finished_studies": jobs.FINISHED_STUDIES_SQL,
+    "half_written_exports": jobs.HALF_WRITTEN_EXPORTS_SQL,
+    "pending_studies": jobs.PENDING_STUDIES_SQL,
+    "study_batches": jobs.STUDY_BATCHES_SQL,
+    "manifest_unknown_ids": jobs.MANIFEST_UNKNOWN_IDS_SQL,
+    "study_id_from_path": jobs.STUDY_ID_FROM_PATH_SQL,
+    "export_row_counts": jobs.EXPORT_ROW_COUNTS_SQL,
+    "region_export": jobs.REGION_EXPORT_SQL,
+    "slim_export": jobs.SLIM_EXPORT_SQL,
+    "region_export_batch": jobs.REGION_EXPORT_BATCH_SQL,
+    "region_export_resume": jobs.REGION_EXPORT_RESUME_SQL,
+    "region_export_overwrite_from": jobs.REGION_EXPORT_OVERWRITE_FROM_SQL,
+    "slim_export_resume": jobs.SLIM_EXPORT_RESUME_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
@@ -52,3 +66,11 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     tables = os.path.join(data_dir, scale)
     df = getattr(jobs, name)(spark, tables)
     assert_same(df, duck(tables), CASES[name])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_export_all_until_done_counts(spark, data_dir, scale):
+    tables = os.path.join(data_dir, scale)
+    df = jobs.export_all_until_done(spark, tables)
+    assert_same(df.drop("round"), duck(tables), jobs.EXPORT_ALL_UNTIL_DONE_SQL)
+    assert {r["round"] for r in df.collect()} <= {1}
