@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from gwasforge import config
 from gwasforge.functions.keys import with_index_key, with_variant_key
 from gwasforge.operators import aggregates, annotate, filters, intervals
-from gwasforge.plans import batch, exports
-from gwasforge.schemas import GENE_TYPES, INDEX_COLUMNS, STUDY_COLUMNS, conform
-from gwasforge.sources import catalog, readers
+from gwasforge.plans import batch, delivery, exports
+from gwasforge.schemas import GENE_TYPES, INDEX_COLUMNS, REGION_COLUMNS, SLIM_COLUMNS, STUDY_COLUMNS, conform
+from gwasforge.sources import catalog, readers, sinks
 
 # Roots named by the object listings: raw study datasets and region exports.
 RAW_ROOT = "gs://lab-sumstats-raw/raw/harmonised/"
@@ -602,3 +602,97 @@ FROM listed l
 LEFT JOIN (SELECT study_id, count(*) AS n FROM ({REGION_EXPORT_SQL}) x GROUP BY study_id) r
   ON r.study_id = l.study_id
 WHERE l.study_id NOT IN (SELECT study_id FROM finished)"""
+
+
+# ---- delivery --------------------------------------------------------------
+
+def region_export_text(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The exact lines the region export writes: ``study_id, line`` (no header)."""
+    out_root = out_root or config.work_path(spark, "region-text")
+    region_export(spark, tables_dir, out_root)
+    return delivery.export_lines(spark, out_root)
+
+
+def slim_export_text(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The exact lines the slim export writes: ``study_id, line`` (tab-separated, no header)."""
+    out_root = out_root or config.work_path(spark, "slim-text")
+    slim_export(spark, tables_dir, out_root)
+    return delivery.export_lines(spark, out_root)
+
+
+def read_export_back(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Written region-export text read back into typed rows, study from the folder."""
+    out_root = out_root or config.work_path(spark, "region-readback")
+    region_export(spark, tables_dir, out_root)
+    return readers.read_export(spark, out_root, REGION_COLUMNS)
+
+
+def _merged_slim(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    slim_export(spark, tables_dir, f"{work}/parts")
+    lines = delivery.export_lines(spark, f"{work}/parts")
+    merged = delivery.merge_parts(lines, SLIM_COLUMNS, "\t", study_catalog(spark, tables_dir))
+    return merged.checkpoint(eager=True)
+
+
+def merge_export_parts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Slim export parts compacted into one file per study under one header line."""
+    work = work or config.work_path(spark, "slim-merge")
+    merged = _merged_slim(spark, tables_dir, work)
+    delivery.deliver_merged(merged, f"{work}/merged")
+    return merged
+
+
+def drop_missing_id_lines(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Merged slim files without lines whose rsID field is empty; header kept."""
+    work = work or config.work_path(spark, "slim-clean")
+    cleaned = delivery.clean_merged(_merged_slim(spark, tables_dir, work), "\t").checkpoint(eager=True)
+    delivery.deliver_merged(cleaned, f"{work}/cleaned")
+    return cleaned
+
+
+def slim_export_with_ids(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Slim rows with an rsID, delivered as one TSV file per study with a header."""
+    out_root = out_root or config.work_path(spark, "slim-with-ids")
+    rows = filters.drop_missing_id(slim_export_rows(spark, tables_dir)).checkpoint(eager=True)
+    merged = delivery.merge_parts(delivery.as_lines(rows, SLIM_COLUMNS, "\t"), SLIM_COLUMNS, "\t",
+                                  study_catalog(spark, tables_dir))
+    delivery.deliver_merged(merged, out_root)
+    return rows
+
+
+def wide_export(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                hit_flank: int = config.WIDE_FLANK, gene_flank: int = config.WIDE_FLANK) -> DataFrame:
+    """Wide export rows, delivered as one CSV file per study with a header; study_id stays a column."""
+    out_root = out_root or config.work_path(spark, "wide-export")
+    rows = exports.wide_export(studies(spark, tables_dir), variant_index(spark, tables_dir),
+                               genes(spark, tables_dir), hit_flank=hit_flank,
+                               gene_flank=gene_flank).checkpoint(eager=True)
+    sinks.write_single_files(rows.withColumn("study", F.col("study_id")), out_root,
+                             partition="study")
+    return rows
+
+
+def wide_export_500kb(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Wide export with 500 kb hit windows and unpadded genes, one CSV file per study."""
+    return wide_export(spark, tables_dir, out_root, config.HIT_FLANK, config.GENE_FLANK)
+
+
+def region_export_archives(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Region export delivered as ``<id>.zip`` per study, one CSV member with a header."""
+    dest = dest or config.work_path(spark, "region-archives")
+    rows = region_export_rows(spark, tables_dir).checkpoint(eager=True)
+    merged = delivery.merge_parts(delivery.as_lines(rows, REGION_COLUMNS, ","), REGION_COLUMNS, ",",
+                                  study_catalog(spark, tables_dir))
+    delivery.archive(merged, dest).collect()
+    return rows
+
+
+def publish_zip_archives(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Merged region exports published as one ZIP per study: study_id, archive, n_lines."""
+    dest = dest or config.work_path(spark, "delivery")
+    rows = region_export_rows(spark, tables_dir)
+    merged = delivery.merge_parts(delivery.as_lines(rows, REGION_COLUMNS, ","), REGION_COLUMNS, ",",
+                                  study_catalog(spark, tables_dir))
+    return delivery.archive(merged, dest).checkpoint(eager=True)
+
+SLIM_EXPORT_WITH_IDS_SQL = f"SELECT * FROM ({SLIM_EXPORT_SQL}) t WHERE rs_id IS NOT NULL"

@@ -17,21 +17,16 @@ markers are touched on the driver; rows are written by executors.
 
 from __future__ import annotations
 
-import gzip
 import os
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasforge.functions.paths import with_slash
 
-CSV_OPTIONS = {"sep": ",", "header": "false"}
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -127,13 +122,13 @@ def completed_studies(spark: SparkSession, table: str) -> DataFrame:
 
 
 def write_single_files(df: DataFrame, root: str, sep: str = ",", header: bool = True,
-                       compression: str | None = None) -> None:
-    """One file per study (each study's rows go to one task), with a header.
+                       compression: str | None = None, partition: str = "study_id") -> None:
+    """One file per study, with a header: each study's rows go to one task.
 
-    The study id is written as a folder; keep a copy of it as a column when
-    the file itself must hold it.
+    The ``partition`` column names the folders and is left out of the files;
+    partition by a copy of ``study_id`` when the file itself must hold it.
     """
-    writer = (df.repartition("study_id").write.partitionBy("study_id")
+    writer = (df.repartition(partition).write.partitionBy(partition)
               .option("sep", sep).option("header", str(header).lower()).mode("append"))
     if compression:
         writer = writer.option("compression", compression)
@@ -170,12 +165,14 @@ def write_merged(merged: DataFrame, root: str, compression: str | None = None) -
 
 
 class _ZipMember:
-    """One archive with one member, streamed to a temporary file, then renamed."""
+    """One archive with one member, streamed to a temporary object, then renamed."""
 
-    def __init__(self, final: str, member: str):
+    def __init__(self, filesystem, final: str, member: str):
+        self.filesystem = filesystem
         self.final = final
         self.tmp = f"{final}.tmp-{os.getpid()}-{os.urandom(4).hex()}"
-        self.zf = zipfile.ZipFile(self.tmp, "w", compression=zipfile.ZIP_DEFLATED, allowZip64=True)
+        self.stream = filesystem.open_output_stream(self.tmp)
+        self.zf = zipfile.ZipFile(self.stream, "w", compression=zipfile.ZIP_DEFLATED, allowZip64=True)
         self.fh = self.zf.open(member, "w", force_zip64=True)
         self.n = 0
 
@@ -187,7 +184,8 @@ class _ZipMember:
     def commit(self) -> int:
         self.fh.close()
         self.zf.close()
-        os.replace(self.tmp, self.final)
+        self.stream.close()
+        self.filesystem.move(self.tmp, self.final)
         return self.n
 
 
@@ -196,17 +194,20 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
 
     ``merged`` has ``study_id, line_no, line`` (one file body per study,
     header first). Each study's lines arrive in one task sorted by line
-    number and are streamed into the archive (memory stays one Arrow batch),
-    which is written under a temporary name and renamed when complete, so a
-    retried or speculative task never leaves a partial archive. ZIP64 is on
-    for studies over 4 GiB. ``dest`` must be a folder every executor can
-    write, such as a mounted shared file system. Returns ``study_id, archive,
-    n_lines`` per archive.
+    number and are streamed into the archive (memory stays one Arrow batch).
+    The archive is written under a temporary name and renamed when complete,
+    so a retried or speculative task never leaves a partial archive. ZIP64 is
+    on for studies over 4 GiB. ``dest`` is any location Arrow's file systems
+    reach from the executors (a shared mount, HDFS, S3 or GCS). Returns
+    ``study_id, archive, n_lines`` per archive.
     """
-    dest_dir = dest.rstrip("/")
+    dest_uri = dest.rstrip("/")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.makedirs(dest_dir, exist_ok=True)
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(dest_uri)
+        filesystem.create_dir(base, recursive=True)
         current, arc = None, None
         ids, paths, counts = [], [], []
         for batch in batches:
@@ -216,9 +217,9 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
                     if arc is not None:
                         counts.append(arc.commit())
                     current = sid
-                    arc = _ZipMember(os.path.join(dest_dir, f"{sid}.zip"), f"{sid}.csv")
+                    arc = _ZipMember(filesystem, f"{base}/{sid}.zip", f"{sid}.csv")
                     ids.append(sid)
-                    paths.append(arc.final)
+                    paths.append(f"{dest_uri}/{sid}.zip")
                 arc.write(text)
         if arc is not None:
             counts.append(arc.commit())
@@ -231,15 +232,3 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
     return ordered.select("study_id", "line").mapInArrow(
         pack, "study_id STRING, archive STRING, n_lines BIGINT"
     )
-
-
-def gzip_lines(lines: Sequence[str]) -> bytes:
-    """Plain-Python gzip of text lines, for small checks of delivered files."""
-    return gzip.compress(("\n".join(lines) + "\n").encode("utf-8"))
-
-
-def read_zip_members(path: str) -> pd.DataFrame:
-    """Members and line counts of one archive, for checks of delivered files."""
-    with zipfile.ZipFile(path) as zf:
-        rows = [(n, len(zf.read(n).decode("utf-8").splitlines())) for n in zf.namelist()]
-    return pd.DataFrame(rows, columns=["member", "n_lines"])
