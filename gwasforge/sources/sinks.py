@@ -27,20 +27,20 @@ from pyspark.sql import functions as F
 
 from gwasforge.functions.paths import with_slash
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty object, such as a ``_SUCCESS`` commit marker."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     fs.create(p, True).close()
 
 
