@@ -102,6 +102,14 @@ def listing(df: DataFrame) -> DataFrame:
     return conform(df, LISTING_TYPES, "listing", keep_extra=False)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """A path in the fully qualified form Spark reports for files (``file:/...``, ``gs://...``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return with_slash(fs.makeQualified(p).toString())
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """List every object under ``root`` as ``path, modification_time, length``.
 
