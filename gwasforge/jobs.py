@@ -31,7 +31,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def studies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readers.validate_studies(table(spark, tables_dir, "sumstats"))
+    """Study rows with checked, widened columns. Pipelines that key rows fail on a
+    NULL allele through the key itself, so scans that only need hits stay narrow."""
+    return conform(table(spark, tables_dir, "sumstats"), readers.STUDY_TYPES, "sumstats")
 
 
 def variant_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def study_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_studies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All study rows with checked, widened columns; fails on a NULL allele."""
-    return studies(spark, tables_dir).select(*STUDY_COLUMNS)
+    return readers.validate_studies(table(spark, tables_dir, "sumstats")).select(*STUDY_COLUMNS)
 
 
 def read_gene_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,14 +515,14 @@ def region_export(spark: SparkSession, tables_dir: str, out_root: str | None = N
     """
     out_root = out_root or config.work_path(spark, "region-export")
     return batch.run_batch(studies(spark, tables_dir), study_catalog(spark, tables_dir),
-                           _region_pipeline(spark, tables_dir), out_root, mode="error").rows
+                           _region_pipeline(spark, tables_dir), out_root, mode="error", keep_rows=True).rows
 
 
 def slim_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Slim export of every listed study, written as one headerless TSV folder per study."""
     out_root = out_root or config.work_path(spark, "slim-export")
     return batch.run_batch(studies(spark, tables_dir), study_catalog(spark, tables_dir),
-                           _slim_pipeline(spark, tables_dir), out_root, mode="error", sep="\t").rows
+                           _slim_pipeline(spark, tables_dir), out_root, mode="error", sep="\t", keep_rows=True).rows
 
 
 def region_export_batch(spark: SparkSession, tables_dir: str, start: int = 1, stop: int | None = 1001,
@@ -529,7 +531,7 @@ def region_export_batch(spark: SparkSession, tables_dir: str, start: int = 1, st
     out_root = out_root or config.work_path(spark, "region-batch")
     sliced = catalog.study_slice(study_catalog(spark, tables_dir), start, stop)
     done = batch.run_batch(studies(spark, tables_dir), sliced, _region_pipeline(spark, tables_dir),
-                           out_root, mode="error", completion_table=f"{out_root}/_completed")
+                           out_root, mode="error", completion_table=f"{out_root}/_completed", keep_rows=True)
     return done.rows
 
 
@@ -539,7 +541,7 @@ def region_export_overwrite_from(spark: SparkSession, tables_dir: str, start: in
     out_root = out_root or config.work_path(spark, "region-overwrite")
     sliced = catalog.study_slice(study_catalog(spark, tables_dir), start, None)
     done = batch.run_batch(studies(spark, tables_dir), sliced, _region_pipeline(spark, tables_dir),
-                           out_root, mode="replace", completion_table=f"{out_root}/_completed")
+                           out_root, mode="replace", completion_table=f"{out_root}/_completed", keep_rows=True)
     return done.rows
 
 
@@ -548,7 +550,7 @@ def region_export_manifest(spark: SparkSession, tables_dir: str, out_root: str |
     chosen = catalog.select_studies(study_catalog(spark, tables_dir), manifest_lines(spark, tables_dir))
     out_root = out_root or config.work_path(spark, "region-manifest")
     done = batch.run_batch(studies(spark, tables_dir), chosen, _region_pipeline(spark, tables_dir),
-                           out_root, mode="error", completion_table=f"{out_root}/_completed")
+                           out_root, mode="error", completion_table=f"{out_root}/_completed", keep_rows=True)
     return done.rows
 
 
@@ -557,7 +559,7 @@ def region_export_resume(spark: SparkSession, tables_dir: str, out_root: str | N
     out_root = out_root or config.work_path(spark, "region-resume")
     done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
                         _region_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
-                        export_listing(spark, tables_dir), EXPORT_ROOT)
+                        export_listing(spark, tables_dir), EXPORT_ROOT, keep_rows=True)
     return done.rows
 
 
@@ -566,7 +568,7 @@ def slim_export_resume(spark: SparkSession, tables_dir: str, out_root: str | Non
     out_root = out_root or config.work_path(spark, "slim-resume")
     done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
                         _slim_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
-                        export_listing(spark, tables_dir), EXPORT_ROOT, sep="\t")
+                        export_listing(spark, tables_dir), EXPORT_ROOT, sep="\t", keep_rows=True)
     return done.rows
 
 

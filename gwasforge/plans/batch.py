@@ -65,13 +65,14 @@ def run_batch(
     mode: str = "error",
     sep: str = ",",
     completion_table: str | None = None,
+    keep_rows: bool = False,
 ) -> BatchResult:
     """Export the ``selected`` studies with ``pipeline`` and commit each under ``out_root``.
 
-    ``pipeline`` maps study rows to export rows (``study_id`` first). The
-    rows are checkpointed to the shared folder once, so the write and any
-    later use read the same materialised result instead of recomputing the
-    joins. Counts are ``study_id, n_rows`` for every selected study, zeros
+    ``pipeline`` maps study rows to export rows (``study_id`` first). With
+    ``keep_rows`` the rows are checkpointed to the shared folder once, so the
+    write and the caller read the same materialised result instead of
+    recomputing the joins; otherwise ``rows`` is the lazy plan. Counts are ``study_id, n_rows`` for every selected study, zeros
     included, after all of them committed. With ``completion_table``, one
     record per study is appended after its data committed.
     """
@@ -80,8 +81,10 @@ def run_batch(
     if not ids:
         empty = pipeline(studies.limit(0))
         return BatchResult(spark.createDataFrame([], "study_id STRING, n_rows BIGINT"), empty, out_root)
-    config.shared_dir(spark)
-    rows = pipeline(restrict(studies, ids)).checkpoint(eager=True)
+    rows = pipeline(restrict(studies, ids))
+    if keep_rows:
+        config.shared_dir(spark)
+        rows = rows.checkpoint(eager=True)
     sinks.write_studies(rows, out_root, ids, sep=sep, mode=mode)
     counts = rows_written(spark, out_root, ids)
     if completion_table:
@@ -116,6 +119,7 @@ def resume(
     export_root: str | None = None,
     sep: str = ",",
     limit: int | None = None,
+    keep_rows: bool = False,
 ) -> BatchResult:
     """Export every listed study not yet finished; half-written ones are replaced.
 
@@ -129,7 +133,7 @@ def resume(
     if limit is not None:
         pending = pending.orderBy("path").limit(int(limit))
     return run_batch(studies, pending, pipeline, out_root, mode="replace", sep=sep,
-                     completion_table=completion_table)
+                     completion_table=completion_table, keep_rows=keep_rows)
 
 
 def export_until_done(

@@ -79,7 +79,8 @@ def write_studies(
         taken = [s for s in requested if path_exists(spark, study_folder(root, s))]
         if taken:
             raise FileExistsError(f"study folders already exist under {root}: {taken[:10]}")
-    writer = df.write.partitionBy("study_id").option("sep", sep).option("header", str(header).lower())
+    writer = clustered(df).write.partitionBy("study_id").option("sep", sep).option(
+        "header", str(header).lower())
     if compression:
         writer = writer.option("compression", compression)
     if mode == "replace":
@@ -101,6 +102,19 @@ def write_studies(
     return requested
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Range-partition rows by study, then by a hash of the row, before a per-study write.
+
+    Rows arriving hash-partitioned on the variant key would make every task
+    write a file into every study folder (tasks x studies small files).
+    Range partitioning on ``(study_id, hash)`` puts each small study in one
+    task and spreads a large study over as many tasks as its size needs; the
+    hash is of the row's values, so a retried task sees the same rows.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns if c != "study_id"])
+    return df.repartitionByRange(F.col("study_id"), spread)
+
+
 def written_studies(spark: SparkSession, root: str, studies: Iterable[str]) -> list[str]:
     """Which of ``studies`` have a folder under ``root``."""
     return [s for s in studies if path_exists(spark, study_folder(root, s))]
