@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasforge.operators.filters import drop_missing_id_lines
+from gwasforge.operators.numbering import number_rows
 from gwasforge.sources import sinks
 from gwasforge.sources.readers import read_lines
 
@@ -42,11 +43,9 @@ def clean_merged(merged: DataFrame, sep: str = "\t") -> DataFrame:
 
     The header stays line 1 and the other lines keep their order.
     """
-    kept = drop_missing_id_lines(merged, sep)
-    order = Window.partitionBy("study_id").orderBy("line_no")
-    return kept.withColumn("line_no", F.row_number().over(order).cast("bigint")).select(
-        "study_id", "line_no", "line"
-    )
+    kept = drop_missing_id_lines(merged, sep).withColumnRenamed("line_no", "_old")
+    renumbered = number_rows(kept, ["study_id", "_old"], "line_no", group="study_id")
+    return renumbered.select("study_id", "line_no", "line")
 
 
 def deliver_merged(merged: DataFrame, root: str, compression: str | None = None) -> None:

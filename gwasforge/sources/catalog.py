@@ -12,10 +12,11 @@ the study rows; all the work is still DataFrame aggregation and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gwasforge import config
+from gwasforge.operators.numbering import number_rows
 from gwasforge.functions.paths import (
     export_layout, export_study_id, first_segment, is_folder_member, raw_study_id,
     study_path, under_root, with_slash,
@@ -122,14 +123,9 @@ def pending_studies(catalog: DataFrame, finished: DataFrame) -> DataFrame:
 def study_batches(catalog: DataFrame, batch_size: int = config.BATCH_SIZE) -> DataFrame:
     """Number studies by dataset path (code-point order) from 1 and cut batches.
 
-    Columns: study_id, position, batch = (position - 1) div batch_size + 1.
-    The listing of studies is metadata (one row per study), so a single
-    ordered window over it is cheap even for hundreds of thousands of studies.
+    Columns: study_id, path, position, batch = (position - 1) div batch_size + 1.
     """
-    order = Window.orderBy(F.col("path"))
-    numbered = catalog.select("study_id", "path").withColumn(
-        "position", F.row_number().over(order).cast("bigint")
-    )
+    numbered = number_rows(catalog.select("study_id", "path"), ["path"], "position")
     return numbered.withColumn(
         "batch", (F.floor((F.col("position") - 1) / F.lit(int(batch_size))) + 1).cast("int")
     )

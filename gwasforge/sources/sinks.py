@@ -22,10 +22,11 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasforge.functions.paths import with_slash
+from gwasforge.operators.numbering import number_rows
 
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -154,8 +155,8 @@ def merge_lines(lines: DataFrame, header_line: str, studies: DataFrame | None =
 
     ``lines`` has ``study_id, line``. Line 1 of every study is
     ``header_line``; then every part line once, unchanged. ``studies`` adds
-    header-only files for studies without lines. Numbering uses a window per
-    study, which sorts only within the study's own partition.
+    header-only files for studies without lines. Line numbers are computed
+    over range partitions, so a large study is numbered by many tasks.
     """
     ids = lines.select("study_id").distinct()
     if studies is not None:
@@ -163,10 +164,8 @@ def merge_lines(lines: DataFrame, header_line: str, studies: DataFrame | None =
     head = ids.select("study_id", F.lit(0).alias("_part"), F.lit(header_line).alias("line"))
     body = lines.select("study_id", F.lit(1).alias("_part"), "line")
     both = head.unionByName(body)
-    w = Window.partitionBy("study_id").orderBy("_part", "line")
-    return both.withColumn("line_no", F.row_number().over(w).cast("bigint")).select(
-        "study_id", "line_no", "line"
-    )
+    numbered = number_rows(both, ["study_id", "_part", "line"], "line_no", group="study_id")
+    return numbered.select("study_id", "line_no", "line")
 
 
 def write_merged(merged: DataFrame, root: str, compression: str | None = None) -> None:

@@ -98,3 +98,19 @@ def test_merge_intervals_touching_and_nested(spark):
 def test_float_threshold_is_not_rounded(spark):
     df = spark.createDataFrame([(5e-8,), (float(5e-8) * (1 + 1e-15),), (float("nan"),), (None,), (0.0,)], "pval double")
     assert sorted(r.pval for r in filters.significant(df).collect()) == [0.0, 5e-8]
+
+
+def test_number_rows_matches_a_sorted_count(spark):
+    from gwasforge.operators.numbering import number_rows
+    rows = [(f"S{i % 3}", (i * 7919) % 101, f"x{i}") for i in range(400)] + [("S0", 5, "dup"), ("S0", 5, "dup")]
+    df = spark.createDataFrame(rows, "g string, k bigint, v string")
+    got = number_rows(df, ["g", "k"], "n", group="g", partitions=7).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.n, r.k))
+    for g, items in by_group.items():
+        items.sort()
+        assert [n for n, _ in items] == list(range(1, len(items) + 1))
+        assert [k for _, k in items] == sorted(k for _, k in items)
+    flat = number_rows(df, ["k"], "n", partitions=5).collect()
+    assert sorted(r.n for r in flat) == list(range(1, len(rows) + 1))
