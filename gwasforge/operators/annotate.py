@@ -4,15 +4,20 @@ The variant index is a large dimension (hundreds of millions of rows in
 practice), so it is never broadcast: annotation is a shuffle join on the
 variant key. Every whole-row ``distinct`` that follows keeps ``snpid`` among
 its columns, so the join's hash partitioning on ``snpid`` already satisfies
-the aggregate and no second shuffle of the study rows happens.
+the aggregate and no second shuffle of the study rows happens. Both join
+sides are plain shuffles, so adaptive execution can split a hot key (with
+``spark.sql.adaptive.forceOptimizeSkewedJoin`` it does so even though the
+dedupe then needs its own exchange).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gwasforge import config
 from gwasforge.functions.keys import with_index_key, with_variant_key
+from gwasforge.operators.intervals import sized_broadcast
 from gwasforge.schemas import ANNOTATION_COLUMNS, STUDY_COLUMNS
 
 
@@ -39,21 +44,26 @@ def resolve_panel(panel: DataFrame, variant_index: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def panel_keys(variant_index: DataFrame, panel: DataFrame) -> DataFrame:
+    """Distinct variant keys of index rows whose rsID is on the panel (one column, ``snpid``)."""
+    return resolve_panel(panel, variant_index).select("snpid").distinct()
+
+
 def lookup_with_panel_flag(variant_index: DataFrame, panel: DataFrame | None,
-                           flag: str = "_panel") -> DataFrame:
+                           flag: str = "_panel", max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """The id lookup plus a per-key flag: 1 when any index row of that key is on the panel.
 
-    The flag is a max over a window partitioned by ``snpid``; that exchange is
-    the same one the annotation join needs, so the panel rule costs no extra
-    shuffle of the index.
+    The panel's keys (about one per panel entry) are checkpointed, counted and
+    broadcast when under ``max_rows``: the lookup then reaches the annotation
+    join as a plain shuffle on ``snpid``, which lets adaptive execution split a
+    hot key there. Above the bound the keys are joined by a shuffle instead.
     """
     lookup = id_lookup(variant_index)
     if panel is None:
         return lookup.withColumn(flag, F.lit(0))
-    ids = panel.select(F.col("rs_id").alias("_pid")).distinct().withColumn("_on", F.lit(1))
-    marked = lookup.join(ids, lookup["rs_id"] == ids["_pid"], "left").drop("_pid")
-    per_key = Window.partitionBy("snpid")
-    return marked.withColumn(flag, F.coalesce(F.max("_on").over(per_key), F.lit(0))).drop("_on")
+    keys = sized_broadcast(panel_keys(variant_index, panel).withColumn("_on", F.lit(1)), max_rows)
+    marked = lookup.join(keys, "snpid", "left")
+    return marked.withColumn(flag, F.coalesce(F.col("_on"), F.lit(0))).drop("_on")
 
 
 def annotate(df: DataFrame, lookup: DataFrame, keep_key: bool = False) -> DataFrame:
@@ -74,7 +84,7 @@ def annotate(df: DataFrame, lookup: DataFrame, keep_key: bool = False) -> DataFr
 
 def on_panel(df: DataFrame, variant_index: DataFrame, panel: DataFrame) -> DataFrame:
     """Keep study rows whose key is that of an index row on the panel; each once."""
-    keys = resolve_panel(panel, variant_index).select("snpid").distinct()
+    keys = sized_broadcast(panel_keys(variant_index, panel), config.BROADCAST_MAX_ROWS)
     keyed = with_variant_key(df, pair_name=None)
     return keyed.join(keys, "snpid", "left_semi").select(*df.columns).distinct()
 

@@ -97,7 +97,7 @@ def bin_intervals(df: DataFrame, lo: str = "window_start", hi: str = "window_end
     )
 
 
-def _sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it.
 
     The table is written to the shared working folder first (a reliable
@@ -118,7 +118,7 @@ def _prepare(intervals: DataFrame, keys: Sequence[str], bin_size: int,
     if broadcast is True:
         return F.broadcast(binned)
     if broadcast is None:
-        return _sized_broadcast(binned, max_rows)
+        return sized_broadcast(binned, max_rows)
     return binned
 
 

@@ -67,3 +67,35 @@ def test_annotation_dedupe_reuses_join_partitioning(spark, tables):
     assert "SortMergeJoin" in text
     assert text.count("hashpartitioning(") == 2, text
     assert text.count("hashpartitioning(snpid") == 2, text
+
+
+def test_hot_variant_key_is_split(spark, tables):
+    """Half of the rows share one variant key (made up for the test); the join splits it."""
+    from pyspark.sql import functions as F
+
+    from gwasforge.plans import exports
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = jobs.studies(spark, tables)
+        hot = rows.withColumns({"chrom": F.lit("1"), "pos": F.lit(818500).cast("bigint"),
+                                "ref": F.lit("A"), "alt": F.lit("T"), "beta": F.rand(7)})
+        df = exports.region_export(rows.unionByName(hot), jobs.variant_index(spark, tables),
+                                   jobs.genes(spark, tables), jobs.panel(spark, tables), broadcast=True)
+        df.collect()
+        text = plan_text(df)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "SortMergeJoin(skew=true)" in text
