@@ -32,9 +32,22 @@ def requested_ids(selected: DataFrame) -> list[str]:
     return sorted(r.study_id for r in selected.select("study_id").distinct().collect())
 
 
+# Up to this many ids go into the scan as an IN filter; longer lists are joined.
+MAX_IN_LIST = 5000
+
+
 def restrict(studies: DataFrame, ids: list[str]) -> DataFrame:
-    """Study rows of the given studies; the id list is pushed into the scan as an IN filter."""
-    return studies.where(F.col("study_id").isin(ids))
+    """Study rows of the given studies.
+
+    A batch's id list (1,000 by default) is pushed into the scan as an IN
+    filter; a longer list is a semi-join with a broadcast id table, which is
+    one row per requested study and so bounded by the catalog.
+    """
+    if len(ids) <= MAX_IN_LIST:
+        return studies.where(F.col("study_id").isin(ids))
+    spark = studies.sparkSession
+    wanted = spark.createDataFrame([(i,) for i in ids], "study_id STRING")
+    return studies.join(F.broadcast(wanted), "study_id", "left_semi")
 
 
 def rows_written(spark: SparkSession, root: str, ids: list[str]) -> DataFrame:
