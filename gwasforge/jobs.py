@@ -698,3 +698,38 @@ def publish_zip_archives(spark: SparkSession, tables_dir: str, dest: str | None
     return delivery.archive(merged, dest).checkpoint(eager=True)
 
 SLIM_EXPORT_WITH_IDS_SQL = f"SELECT * FROM ({SLIM_EXPORT_SQL}) t WHERE rs_id IS NOT NULL"
+
+
+# ---- audit -----------------------------------------------------------------
+
+def region_selection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region export row with the rules that selected it: near_hit, in_gene, on_panel."""
+    return exports.region_selection_reasons(studies(spark, tables_dir), variant_index(spark, tables_dir),
+                                            genes(spark, tables_dir), panel(spark, tables_dir))
+
+
+_NEAR_HIT = """EXISTS (SELECT 1 FROM sumstats h
+              WHERE h.study_id = s.study_id AND h.chrom = s.chrom AND h.pval <= 5e-8
+                AND s.pos BETWEEN h.pos - 500000 AND h.pos + 500000)"""
+_IN_GENE = """EXISTS (SELECT 1 FROM gene_index g WHERE g.chr = s.chrom AND s.pos BETWEEN g.start AND g."end")"""
+_ON_PANEL = """s.snpid IN (SELECT x.snpid FROM lookup x JOIN hm3_panel p ON x.rs_id = p.rs_id)"""
+REGION_SELECTION_REASONS_SQL = f"""WITH {_KEYED}, {_LOOKUP}
+SELECT * FROM (
+  SELECT DISTINCT {_REGION_OUT}, {_NEAR_HIT} AS near_hit, {_IN_GENE} AS in_gene,
+         coalesce({_ON_PANEL}, false) AS on_panel
+  FROM keyed s JOIN lookup v ON s.snpid = v.snpid) t
+WHERE near_hit OR in_gene OR on_panel"""
+
+
+def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed study: distinct panel variant keys it carries, out of all the panel resolves to."""
+    return aggregates.panel_coverage(studies(spark, tables_dir), variant_index(spark, tables_dir),
+                                     panel(spark, tables_dir), study_catalog(spark, tables_dir))
+
+
+PANEL_COVERAGE_SQL = f"""WITH {_KEYED}, {_LOOKUP}, {_LISTED},
+pk AS (SELECT DISTINCT x.snpid FROM lookup x JOIN hm3_panel p ON x.rs_id = p.rs_id),
+carried AS (SELECT study_id, count(DISTINCT snpid) AS n FROM keyed WHERE snpid IN (SELECT snpid FROM pk)
+            GROUP BY study_id)
+SELECT l.study_id, coalesce(c.n, 0) AS panel_keys_carried, (SELECT count(*) FROM pk) AS panel_keys
+FROM listed l LEFT JOIN carried c ON c.study_id = l.study_id"""

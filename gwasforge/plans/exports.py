@@ -68,6 +68,7 @@ def region_rows(
     bin_size: int = config.BIN_SIZE,
     broadcast: bool | None = None,
     keep_key: bool = False,
+    reasons: bool = False,
 ) -> DataFrame:
     """Annotated study rows selected by a hit window, a gene span or the panel.
 
@@ -76,7 +77,10 @@ def region_rows(
     same chromosome, padded by ``gene_flank``, contains it, or (c) its key is
     that of an index row whose rsID is on ``panel``. ``hit_flank`` None,
     ``genes`` None or ``panel`` None switch a rule off. Selected rows pair
-    with every index row of their key; equal output rows appear once.
+    with every index row of their key; equal output rows appear once. With
+    ``reasons``, boolean columns ``near_hit``, ``in_gene`` and ``on_panel``
+    tell which rules selected the row (they depend only on the row, so the
+    dedupe is unchanged).
     """
     rows = with_variant_key(studies.select(*STUDY_COLUMNS), pair_name=None)
     if hit_flank is None:
@@ -93,7 +97,9 @@ def region_rows(
     joined = flagged.join(lookup, "snpid", "inner").where(
         (F.col("_hit") == 1) | (F.col("_gene") == 1) | (F.col("_panel") == 1)
     )
-    out = joined.select("snpid", *STUDY_COLUMNS, "rs_id", "chr_id_b37", "position_b37").distinct()
+    why = [(F.col("_hit") == 1).alias("near_hit"), (F.col("_gene") == 1).alias("in_gene"),
+           (F.col("_panel") == 1).alias("on_panel")] if reasons else []
+    out = joined.select("snpid", *STUDY_COLUMNS, "rs_id", "chr_id_b37", "position_b37", *why).distinct()
     return out if keep_key else out.drop("snpid")
 
 
@@ -114,6 +120,13 @@ def region_export(
     return out.select("study_id", *REGION_COLUMNS)
 
 
+def region_selection_reasons(studies: DataFrame, variant_index: DataFrame, genes: DataFrame,
+                             panel: DataFrame | None, **rules) -> DataFrame:
+    """Region export rows with the rules that selected each: near_hit, in_gene, on_panel."""
+    out = region_rows(studies, variant_index, genes, panel, reasons=True, **rules)
+    return out.select("study_id", *REGION_COLUMNS, "near_hit", "in_gene", "on_panel")
+
+
 def panel_only_export(studies: DataFrame, variant_index: DataFrame, panel: DataFrame) -> DataFrame:
     """The region export with only the panel rule."""
     return region_export_rules(studies, variant_index, None, panel, hit_flank=None)

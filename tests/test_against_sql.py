@@ -55,6 +55,8 @@ CASES = {
     "region_export_resume": jobs.REGION_EXPORT_RESUME_SQL,
     "region_export_overwrite_from": jobs.REGION_EXPORT_OVERWRITE_FROM_SQL,
     "slim_export_resume": jobs.SLIM_EXPORT_RESUME_SQL,
+    "region_selection_reasons": jobs.REGION_SELECTION_REASONS_SQL,
+    "panel_coverage": jobs.PANEL_COVERAGE_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
