@@ -134,32 +134,35 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def parse_lines(lines: DataFrame, columns: Sequence[str] = REGION_COLUMNS, sep: str = ",",
+                line: str = "line") -> DataFrame:
+    """Typed rows from export text lines, with the CSV rules the exports write by.
+
+    An unquoted empty field is NULL, a quoted ``""`` is the empty string and
+    ``NaN`` is NaN. Lines are parsed one by one, so a line whose fields are all
+    NULL (only separators) still gives its row.
+    """
+    schema = ddl(REGION_TYPES, columns)
+    # The null marker is NUL, which never occurs in export text, so only truly
+    # empty unquoted fields are NULL.
+    opts = {"sep": sep, "nullValue": "\u0000", "emptyValue": "", "nanValue": "NaN", "mode": "FAILFAST"}
+    others = [c for c in lines.columns if c != line]
+    parsed = lines.select(*others, F.from_csv(F.col(line), schema, opts).alias("_row"))
+    return parsed.select(*others, *[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
 def read_export(spark: SparkSession, root: str, columns: Sequence[str] = REGION_COLUMNS,
                 sep: str = ",", header: bool = False) -> DataFrame:
     """Read exported text back into typed rows, with ``study_id`` from the folder.
 
     An empty field is NULL and a field written as ``""`` is the empty string,
     so text written by the exports round-trips to the same rows. Folders may
-    be ``<id>/`` or ``study_id=<id>/``; partition discovery is off so ids stay
-    text.
+    be ``<id>/`` or ``study_id=<id>/``; ids stay text.
     """
-    schema = ddl(REGION_TYPES, columns)
-    df = (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        # An unquoted empty field takes the null marker and is read as NULL;
-        # a quoted "" is the empty string. NUL never occurs in the text.
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("nanValue", "NaN")
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .csv(with_slash(root))
-    )
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    sid = F.when(folder.startswith("study_id="), F.substring(folder, 10, 1 << 30)).otherwise(folder)
-    return df.select(sid.alias("study_id"), *columns)
+    lines = read_lines(spark, root).where(F.col("file").contains("/part-"))
+    if header:
+        lines = lines.where(F.col("line") != sep.join(columns))
+    return parse_lines(lines.select("study_id", "line"), columns, sep)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
