@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from gwasforge import config
 from gwasforge.sources import catalog, sinks
-from gwasforge.sources.readers import read_lines
 
 Pipeline = Callable[[DataFrame], DataFrame]
 
@@ -50,12 +49,7 @@ def restrict(studies: DataFrame, ids: list[str]) -> DataFrame:
     return studies.join(F.broadcast(wanted), "study_id", "left_semi")
 
 
-def rows_written(spark: SparkSession, root: str, ids: list[str]) -> DataFrame:
-    """Lines written per study under ``root`` (``study_id, n_rows``), zeros included."""
-    lines = read_lines(spark, root).where(F.col("file").contains("/part-"))
-    counts = lines.where(F.col("study_id").isin(ids)).groupBy("study_id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+def _with_zeros(spark: SparkSession, counts: DataFrame, ids: list[str]) -> DataFrame:
     every = spark.createDataFrame([(i,) for i in ids], "study_id STRING")
     return every.join(counts, "study_id", "left").select(
         "study_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
@@ -78,28 +72,29 @@ def run_batch(
     mode: str = "error",
     sep: str = ",",
     completion_table: str | None = None,
-    keep_rows: bool = False,
 ) -> BatchResult:
     """Export the ``selected`` studies with ``pipeline`` and commit each under ``out_root``.
 
-    ``pipeline`` maps study rows to export rows (``study_id`` first). With
-    ``keep_rows`` the rows are checkpointed to the shared folder once, so the
-    write and the caller read the same materialised result instead of
-    recomputing the joins; otherwise ``rows`` is the lazy plan. Counts are ``study_id, n_rows`` for every selected study, zeros
-    included, after all of them committed. With ``completion_table``, one
-    record per study is appended after its data committed.
+    ``pipeline`` maps study rows to export rows (``study_id`` first). The
+    rows are checkpointed to the shared folder once: the per-study counts,
+    the write and the returned ``rows`` all read that materialised result,
+    so the joins run once and a lost executor does not recompute them.
+    Knowing which studies have rows now lets "replace" overwrite a study
+    that became empty. Counts are ``study_id, n_rows`` for every selected
+    study, zeros included. With ``completion_table``, one record per study is
+    appended after its data committed.
     """
     spark = studies.sparkSession
     ids = requested_ids(selected)
     if not ids:
         empty = pipeline(studies.limit(0))
         return BatchResult(spark.createDataFrame([], "study_id STRING, n_rows BIGINT"), empty, out_root)
-    rows = pipeline(restrict(studies, ids))
-    if keep_rows:
-        config.shared_dir(spark)
-        rows = rows.checkpoint(eager=True)
-    sinks.write_studies(rows, out_root, ids, sep=sep, mode=mode)
-    counts = rows_written(spark, out_root, ids)
+    config.shared_dir(spark)
+    rows = pipeline(restrict(studies, ids)).checkpoint(eager=True)
+    per_study = rows.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_rows")).collect()
+    counts = _with_zeros(spark, spark.createDataFrame(per_study, "study_id STRING, n_rows BIGINT"), ids)
+    sinks.write_studies(rows, out_root, ids, sep=sep, mode=mode,
+                        nonempty={r.study_id for r in per_study if r.n_rows > 0})
     if completion_table:
         sinks.record_completion(spark, completion_table, counts, uuid.uuid4().hex)
     return BatchResult(counts, rows, out_root)
@@ -132,7 +127,6 @@ def resume(
     export_root: str | None = None,
     sep: str = ",",
     limit: int | None = None,
-    keep_rows: bool = False,
 ) -> BatchResult:
     """Export every listed study not yet finished; half-written ones are replaced.
 
@@ -146,7 +140,7 @@ def resume(
     if limit is not None:
         pending = pending.orderBy("path").limit(int(limit))
     return run_batch(studies, pending, pipeline, out_root, mode="replace", sep=sep,
-                     completion_table=completion_table, keep_rows=keep_rows)
+                     completion_table=completion_table)
 
 
 def export_until_done(

@@ -64,14 +64,18 @@ def write_studies(
     mode: str = "error",
     header: bool = False,
     compression: str | None = None,
+    nonempty: Iterable[str] | None = None,
 ) -> list[str]:
     """Write ``df`` as one text folder per study and commit each study.
 
     ``df`` carries ``study_id`` plus the columns to write, in order.
     ``studies`` lists every requested study, so that studies without rows
     still get a committed, empty folder. ``mode`` is ``error`` (refuse when a
-    requested study folder exists), ``append`` or ``replace``. Returns the
-    committed study ids.
+    requested study folder exists), ``append`` or ``replace``. ``nonempty``
+    names the studies that have rows in ``df``; every other requested study
+    is written as an empty result (in "replace" mode that also clears an
+    earlier run's files). Without it, a study counts as written when its
+    folder exists after the write. Returns the committed study ids.
     """
     spark = df.sparkSession
     root = with_slash(root)
@@ -89,7 +93,7 @@ def write_studies(
     else:
         writer = writer.mode("append")
     writer.csv(root)
-    written = set(written_studies(spark, root, requested))
+    written = set(nonempty) if nonempty is not None else set(written_studies(spark, root, requested))
     empty_schema = df.drop("study_id").schema
     for sid in requested:
         folder = study_folder(root, sid)
