@@ -233,7 +233,7 @@ def near_gene_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*INDEX_COLUMNS, "snpid")
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- SQL statements of the results -----------------------------------------
 # Plain SQL statements of what the jobs above return, over views named after
 # the input tables. They state each result without bins, merges or flags, so
 # tests can compare the Spark plans with an independent engine.
@@ -256,7 +256,7 @@ _REGION_OUT = ("s.study_id, v.rs_id, s.chrom, s.pos, s.ref, s.alt, s.beta, s.se,
 
 def region_export_sql(threshold: str = "5e-8", hit_flank: int | None = 500_000,
                       gene_flank: int | None = 0, panel: bool = True) -> str:
-    """Reference SQL of a region export with the given rules (None switches one off)."""
+    """SQL of a region export with the given rules (None switches one off)."""
     rules = []
     if hit_flank is not None:
         rules.append(f"""EXISTS (SELECT 1 FROM sumstats h
@@ -285,7 +285,7 @@ WHERE eaf >= 0.001 AND eaf <= 0.999"""
 
 
 def wide_export_sql(hit_flank: int, gene_flank: int) -> str:
-    """Reference SQL of a wide export (no panel rule; key and every study column)."""
+    """SQL of a wide export (no panel rule; key and every study column)."""
     return f"""WITH {_KEYED}, {_LOOKUP}
 SELECT DISTINCT s.snpid, {_STUDY}, v.rs_id, v.chr_id_b37, v.position_b37
 FROM keyed s JOIN lookup v ON s.snpid = v.snpid
@@ -368,7 +368,7 @@ GENE_CHROMOSOMES_SQL = "SELECT chr, count(*) AS n_genes FROM gene_index GROUP BY
 
 
 def merged_loci_sql(source: str, keys: str) -> str:
-    """Reference SQL of merging closed windows ``w(keys, lo, hi)`` without window functions.
+    """SQL of merging closed windows ``w(keys, lo, hi)`` without window functions.
 
     A locus starts at a window start that no earlier-starting window reaches,
     ends at the first window end at or after it that no window reaches past.

@@ -1,4 +1,4 @@
-"""Column contracts of the inputs and outputs, and projections onto them."""
+"""Required columns and types of the inputs and outputs, and projections onto them."""
 
 from __future__ import annotations
 
@@ -90,7 +90,7 @@ def conform(
     """Check required columns and types, widen them, keep or drop the rest.
 
     Raises ``ValueError`` naming the first column that is missing or whose
-    type cannot widen losslessly. Required columns come first, in contract
+    type cannot widen losslessly. Required columns come first, in the given
     order, followed by any extra columns.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}

@@ -5,7 +5,7 @@ Studies delivered over years differ: ``pos`` stored as 32-bit integers,
 Spark's ``mergeSchema`` fails on such type conflicts, and reading each
 dataset on its own would put thousands of scans in one plan. Instead:
 
-1. **survey**: every data file's footer is read on the executors
+1. **footer scan**: every data file's footer is read on the executors
    (``mapInArrow`` over the file list), giving ``path, column, type``;
 2. **widen**: per column, the types seen are widened losslessly (integers to
    the widest integer, floats to double, small integers with floats to
@@ -68,7 +68,7 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def survey_schemas(files: DataFrame) -> DataFrame:
+def scan_footers(files: DataFrame) -> DataFrame:
     """``path, column, type`` of every column of every Parquet file in ``files.path``.
 
     Footers are read by the executors, spread over the file list.
@@ -97,14 +97,14 @@ def survey_schemas(files: DataFrame) -> DataFrame:
     return files.select("path").mapInArrow(footers, "path STRING, column STRING, type STRING")
 
 
-def widened_schema(survey: DataFrame, required: Mapping[str, T.DataType],
+def widened_schema(footers: DataFrame, required: Mapping[str, T.DataType],
                    not_in_files: Sequence[str] = ("study_id",)) -> T.StructType:
     """The merged read schema: required columns first (checked), then every extra column.
 
     Only one row per column reaches the driver.
     """
-    n_files = survey.select("path").distinct().count()
-    per_col = survey.groupBy("column").agg(
+    n_files = footers.select("path").distinct().count()
+    per_col = footers.groupBy("column").agg(
         F.collect_set("type").alias("types"), F.count_distinct("path").alias("n_files")
     ).collect()
     seen = {r.column: r for r in per_col}
@@ -144,7 +144,7 @@ def read_drifting_studies(spark: SparkSession, root: str, listing: DataFrame | N
     """
     listing = listing if listing is not None else list_objects(spark, root)
     files = data_files(listing).select("path").checkpoint(eager=True)
-    schema = widened_schema(survey_schemas(files), STUDY_TYPES)
+    schema = widened_schema(scan_footers(files), STUDY_TYPES)
     paths = [r.path for r in files.collect()]
     df = spark.read.schema(schema).parquet(*paths)
     df = df.withColumn("study_id", raw_study_id(F.col("_metadata.file_path"), qualify(spark, root)))

@@ -2,7 +2,7 @@
 
 The exports are written by one partitioned write per batch (``partitionBy
 ('study_id')``), so thousands of studies cost one job, not thousands. On top
-of Spark's writer this module adds what the per-study contract needs:
+of Spark's writer this module adds what per-study delivery needs:
 
 * every requested study gets a folder, also when it has no rows;
 * a study commits on its own: ``<folder>/_SUCCESS`` is created after its data;

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job with a SQL statement of its result returns the same rows as that SQL in DuckDB."""
 
 import os
 

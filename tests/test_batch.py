@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gwasforge.plans import batch, exports
 from gwasforge.sources import catalog, readers, sinks
-from tests import fixture_rows as fx
+from tests import edge_rows as fx
 
 RAW = "gs://bucket/raw/"
 EXP = "gs://bucket/exports/"

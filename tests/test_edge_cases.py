@@ -7,7 +7,7 @@ import pytest
 from gwasforge.functions.keys import with_variant_key
 from gwasforge.plans import exports
 from gwasforge.operators import annotate, filters, intervals
-from tests import fixture_rows as fx
+from tests import edge_rows as fx
 
 
 def tags(rows):
