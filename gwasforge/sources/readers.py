@@ -49,7 +49,7 @@ def read_studies(spark: SparkSession, paths: str | Sequence[str], root: str | No
         reader = reader.option("mergeSchema", "true")
     df = reader.parquet(*_as_list(paths))
     if root is not None:
-        sid = raw_study_id(F.col("_metadata.file_path"), with_slash(root))
+        sid = raw_study_id(F.col("_metadata.file_path"), qualify(spark, root))
         df = df.withColumn("study_id", sid)
     return validate_studies(df)
 
