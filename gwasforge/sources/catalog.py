@@ -149,13 +149,14 @@ def manifest_unknown_ids(manifest_lines: DataFrame, catalog: DataFrame) -> DataF
 def select_studies(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
     """The catalog restricted to the manifest's studies, compared exactly as text.
 
-    Raises ``ValueError`` naming unknown ids before anything is read or
-    written. Only those ids (a bounded, usually empty list) reach the driver.
+    Raises ``ValueError`` naming the unknown ids before anything is read or
+    written. Only those ids (manifest lines, usually none) reach the driver.
     """
-    unknown = manifest_unknown_ids(manifest, catalog).select("study_id").limit(20).collect()
+    unknown = sorted(r.study_id for r in manifest_unknown_ids(manifest, catalog).collect())
     if unknown:
-        ids = ", ".join(repr(r.study_id) for r in unknown)
-        raise ValueError(f"manifest names studies that are not listed: {ids}")
+        shown = ", ".join(repr(i) for i in unknown[:20])
+        more = f" and {len(unknown) - 20} more" if len(unknown) > 20 else ""
+        raise ValueError(f"manifest names {len(unknown)} studies that are not listed: {shown}{more}")
     return catalog.join(manifest.select("study_id").distinct(), "study_id", "left_semi")
 
 
