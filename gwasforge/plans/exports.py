@@ -37,24 +37,59 @@ def _hit_loci(studies: DataFrame, threshold: float, flank: int) -> DataFrame:
     return merge_intervals(windows, ["study_id", "chrom"])
 
 
+def hit_flag(rows: DataFrame, hits: DataFrame, flag: str = "_hit",
+             threshold: float = config.HIT_THRESHOLD, flank: int = config.HIT_FLANK,
+             bin_size: int = config.BIN_SIZE, broadcast: bool | None = None) -> DataFrame:
+    """Add ``flag`` = 1 to rows within ``flank`` of a hit among ``hits`` (same study and chromosome)."""
+    loci = _hit_loci(hits, threshold, flank)
+    return range_match(rows, loci, ["study_id", "chrom"], how="flag", flag=flag,
+                       merged=True, bin_size=bin_size, broadcast=broadcast)
+
+
+def gene_flag(rows: DataFrame, genes: DataFrame | None, flag: str = "_gene",
+              flank: int = config.GENE_FLANK, bin_size: int = config.BIN_SIZE,
+              broadcast: bool | None = None) -> DataFrame:
+    """Add ``flag`` = 1 to rows inside a gene span padded by ``flank`` (0 everywhere without genes)."""
+    if genes is None:
+        return rows.withColumn(flag, F.lit(0))
+    windows = merge_intervals(gene_windows(genes, flank, keep=("chr",)), ["chr"])
+    return range_match(rows, windows, ["chr"], row_keys=["chrom"], how="flag", flag=flag,
+                       merged=True, bin_size=bin_size, broadcast=broadcast)
+
+
 def selection_flags(
     studies: DataFrame,
     genes: DataFrame | None,
     threshold: float = config.HIT_THRESHOLD,
-    hit_flank: int = config.HIT_FLANK,
+    hit_flank: int | None = config.HIT_FLANK,
     gene_flank: int = config.GENE_FLANK,
     bin_size: int = config.BIN_SIZE,
     broadcast: bool | None = None,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_hit`` (near a same-study hit) and ``_gene`` (in a padded gene) 0/1 flags."""
-    loci = _hit_loci(studies, threshold, hit_flank)
-    out = range_match(studies, loci, ["study_id", "chrom"], how="flag", flag="_hit",
-                      merged=True, bin_size=bin_size, broadcast=broadcast)
-    if genes is None:
-        return out.withColumn("_gene", F.lit(0))
-    windows = merge_intervals(gene_windows(genes, gene_flank, keep=("chr",)), ["chr"])
-    return range_match(out, windows, ["chr"], row_keys=["chrom"], how="flag", flag="_gene",
-                       merged=True, bin_size=bin_size, broadcast=broadcast)
+    """Add ``_hit`` (near a same-study hit) and ``_gene`` (in a padded gene) 0/1 flags.
+
+    Hits come from ``studies`` itself unless ``hits`` gives them; ``hit_flank``
+    None switches the hit rule off.
+    """
+    if hit_flank is None:
+        out = studies.withColumn("_hit", F.lit(0))
+    else:
+        out = hit_flag(studies, studies if hits is None else hits, "_hit", threshold, hit_flank,
+                       bin_size, broadcast)
+    return gene_flag(out, genes, "_gene", gene_flank, bin_size, broadcast)
+
+
+def select_and_annotate(flagged: DataFrame, lookup: DataFrame, keep_key: bool = False,
+                        reasons: bool = False, rule=None) -> DataFrame:
+    """Join flagged, keyed rows to the flagged lookup, keep those a rule selects, dedupe."""
+    rule = rule if rule is not None else (
+        (F.col("_hit") == 1) | (F.col("_gene") == 1) | (F.col("_panel") == 1))
+    joined = flagged.join(lookup, "snpid", "inner").where(rule)
+    why = [(F.col("_hit") == 1).alias("near_hit"), (F.col("_gene") == 1).alias("in_gene"),
+           (F.col("_panel") == 1).alias("on_panel")] if reasons else []
+    out = joined.select("snpid", *STUDY_COLUMNS, "rs_id", "chr_id_b37", "position_b37", *why).distinct()
+    return out if keep_key else out.drop("snpid")
 
 
 def region_rows(
@@ -69,6 +104,7 @@ def region_rows(
     broadcast: bool | None = None,
     keep_key: bool = False,
     reasons: bool = False,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """Annotated study rows selected by a hit window, a gene span or the panel.
 
@@ -76,31 +112,16 @@ def region_rows(
     study and chromosome lies within ``hit_flank`` bases, (b) a gene on the
     same chromosome, padded by ``gene_flank``, contains it, or (c) its key is
     that of an index row whose rsID is on ``panel``. ``hit_flank`` None,
-    ``genes`` None or ``panel`` None switch a rule off. Selected rows pair
+    ``genes`` None or ``panel`` None switch a rule off; ``hits`` supplies the
+    hit rows when they are not all among ``studies``. Selected rows pair
     with every index row of their key; equal output rows appear once. With
     ``reasons``, boolean columns ``near_hit``, ``in_gene`` and ``on_panel``
     tell which rules selected the row (they depend only on the row, so the
     dedupe is unchanged).
     """
     rows = with_variant_key(studies.select(*STUDY_COLUMNS), pair_name=None)
-    if hit_flank is None:
-        flagged = rows.withColumn("_hit", F.lit(0))
-        if genes is not None:
-            windows = merge_intervals(gene_windows(genes, gene_flank, keep=("chr",)), ["chr"])
-            flagged = range_match(flagged, windows, ["chr"], row_keys=["chrom"], how="flag",
-                                  flag="_gene", merged=True, bin_size=bin_size, broadcast=broadcast)
-        else:
-            flagged = flagged.withColumn("_gene", F.lit(0))
-    else:
-        flagged = selection_flags(rows, genes, threshold, hit_flank, gene_flank, bin_size, broadcast)
-    lookup = lookup_with_panel_flag(variant_index, panel)
-    joined = flagged.join(lookup, "snpid", "inner").where(
-        (F.col("_hit") == 1) | (F.col("_gene") == 1) | (F.col("_panel") == 1)
-    )
-    why = [(F.col("_hit") == 1).alias("near_hit"), (F.col("_gene") == 1).alias("in_gene"),
-           (F.col("_panel") == 1).alias("on_panel")] if reasons else []
-    out = joined.select("snpid", *STUDY_COLUMNS, "rs_id", "chr_id_b37", "position_b37", *why).distinct()
-    return out if keep_key else out.drop("snpid")
+    flagged = selection_flags(rows, genes, threshold, hit_flank, gene_flank, bin_size, broadcast, hits)
+    return select_and_annotate(flagged, lookup_with_panel_flag(variant_index, panel), keep_key, reasons)
 
 
 def region_export(
