@@ -453,7 +453,7 @@ _LISTED = f"""listed AS (
 
 _FINISHED = f"""finished AS (
   SELECT CASE WHEN starts_with(seg, 'study_id=') THEN substr(seg, 10) ELSE seg END AS study_id,
-         min(CASE WHEN starts_with(seg, 'study_id=') THEN 'keyed' ELSE 'plain' END) AS layout
+         CASE WHEN bool_or(NOT starts_with(seg, 'study_id=')) THEN 'plain' ELSE 'keyed' END AS layout
   FROM (SELECT path AS p, {_EXP_SEG} AS seg FROM export_files
         WHERE starts_with(path, '{EXPORT_ROOT}')) o
   WHERE seg <> '' AND p = '{EXPORT_ROOT}' || seg || '/_SUCCESS'

@@ -88,7 +88,8 @@ def finished_studies(export_listing: DataFrame, export_root: str) -> DataFrame:
         F.col("path") == F.concat(F.lit(root), seg, F.lit("/_SUCCESS"))
     ).select(export_study_id("path", root).alias("study_id"),
              export_layout("path", root).alias("layout"))
-    return markers.groupBy("study_id").agg(F.min("layout").alias("layout"))
+    # "plain" sorts after "keyed", so the greatest layout prefers plain folders.
+    return markers.groupBy("study_id").agg(F.max("layout").alias("layout"))
 
 
 def half_written_exports(export_listing: DataFrame, export_root: str) -> DataFrame:

@@ -120,3 +120,13 @@ def test_list_objects_sees_markers(spark, scratch_dir):
     cat = catalog.discover_studies(got, readers.qualify(spark, root)).collect()
     assert [(r.study_id, r.has_success) for r in cat] == [("S1", True)]
     assert sinks.path_exists(spark, os.path.join(root, "S1.parquet", "_SUCCESS"))
+
+
+def test_finished_prefers_plain_layout(spark):
+    got = catalog.finished_studies(listing(spark, [
+        EXP, f"{EXP}A/_SUCCESS", f"{EXP}study_id=A/_SUCCESS", f"{EXP}study_id=B/_SUCCESS",
+        f"{EXP}C/part-0.csv", f"{EXP}D/_temporary/0/x"]), EXP).collect()
+    assert sorted((r.study_id, r.layout) for r in got) == [("A", "plain"), ("B", "keyed")]
+    half = catalog.half_written_exports(listing(spark, [EXP, f"{EXP}C/part-0.csv", f"{EXP}D/_temporary/0/x",
+                                                        f"{EXP}A/_SUCCESS"]), EXP).collect()
+    assert sorted((r.study_id, r.n_objects) for r in half) == [("C", 1), ("D", 1)]
