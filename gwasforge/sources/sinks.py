@@ -71,7 +71,8 @@ def write_studies(
     ``df`` carries ``study_id`` plus the columns to write, in order.
     ``studies`` lists every requested study, so that studies without rows
     still get a committed, empty folder. ``mode`` is ``error`` (refuse when a
-    requested study folder exists), ``append`` or ``replace``. ``nonempty``
+    requested study folder exists), ``append`` or ``replace`` (also spelled
+    ``overwrite``: only the requested studies' folders are replaced). ``nonempty``
     names the studies that have rows in ``df``; every other requested study
     is written as an empty result (in "replace" mode that also clears an
     earlier run's files). Without it, a study counts as written when its
@@ -79,6 +80,7 @@ def write_studies(
     """
     spark = df.sparkSession
     root = with_slash(root)
+    mode = "replace" if mode == "overwrite" else mode
     requested = list(dict.fromkeys(studies))
     if mode == "error":
         taken = [s for s in requested if path_exists(spark, study_folder(root, s))]
