@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 from gwasforge.functions.paths import with_slash
 from gwasforge.operators.numbering import number_rows
 
+# Concurrent file-system metadata calls (existence checks, commit markers).
+FS_THREADS = 16
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents); object stores treat this as a no-op prefix."""
+    fs, p = hadoop_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty object, such as a ``_SUCCESS`` commit marker."""
     fs, p = hadoop_fs(spark, path)
@@ -83,7 +94,7 @@ def write_studies(
     mode = "replace" if mode == "overwrite" else mode
     requested = list(dict.fromkeys(studies))
     if mode == "error":
-        taken = [s for s in requested if path_exists(spark, study_folder(root, s))]
+        taken = written_studies(spark, root, requested)
         if taken:
             raise FileExistsError(f"study folders already exist under {root}: {taken[:10]}")
     writer = clustered(df).write.partitionBy("study_id").option("sep", sep).option(
@@ -97,15 +108,21 @@ def write_studies(
     writer.csv(root)
     written = set(nonempty) if nonempty is not None else set(written_studies(spark, root, requested))
     empty_schema = df.drop("study_id").schema
-    for sid in requested:
+    def commit(sid: str) -> None:
         folder = study_folder(root, sid)
         if sid not in written:
-            # A study without rows: an empty result written by Spark itself,
-            # which also replaces any stale files of an earlier run.
-            spark.createDataFrame([], empty_schema).coalesce(1).write.mode(
-                "overwrite" if mode == "replace" else "errorifexists"
-            ).option("sep", sep).option("header", str(header).lower()).csv(folder)
+            if mode == "replace" and path_exists(spark, folder):
+                # Empty now but holding an earlier run's files: Spark's own
+                # overwrite replaces them with an empty result.
+                spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite").option(
+                    "sep", sep).option("header", str(header).lower()).csv(folder)
+            else:
+                make_dirs(spark, folder)
         touch(spark, folder + "_SUCCESS")
+
+    # Commit markers are metadata calls, one per study; issue them concurrently.
+    with ThreadPoolExecutor(max_workers=FS_THREADS) as pool:
+        list(pool.map(commit, requested))
     return requested
 
 
@@ -123,8 +140,11 @@ def clustered(df: DataFrame) -> DataFrame:
 
 
 def written_studies(spark: SparkSession, root: str, studies: Iterable[str]) -> list[str]:
-    """Which of ``studies`` have a folder under ``root``."""
-    return [s for s in studies if path_exists(spark, study_folder(root, s))]
+    """Which of ``studies`` have a folder under ``root`` (checked concurrently)."""
+    studies = list(studies)
+    with ThreadPoolExecutor(max_workers=FS_THREADS) as pool:
+        found = list(pool.map(lambda s: path_exists(spark, study_folder(root, s)), studies))
+    return [s for s, ok in zip(studies, found) if ok]
 
 
 def record_completion(spark: SparkSession, table: str, counts: DataFrame, run: str) -> None:
