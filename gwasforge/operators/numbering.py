@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gwasforge import config
+from gwasforge.operators.intervals import sized_broadcast
+
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "position",
                 group: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -36,6 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     w = Window.partitionBy("_range_part").orderBy(*keys)
     local = local.withColumn("_range_local", F.row_number().over(w))
     sizes = local.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_range_n"))
+    # One row per range partition, a bound the partition count sets.
     offsets = sizes.withColumn(
         "_range_offset",
         F.coalesce(F.sum("_range_n").over(Window.orderBy("_range_part").rowsBetween(Window.unboundedPreceding, -1)),
@@ -46,8 +50,10 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     ).drop("_range_part", "_range_local", "_range_offset")
     if group is None:
         return numbered
-    # One row per group (per study): small next to the rows, so it is broadcast.
-    starts = numbered.groupBy(group).agg(F.min(name).alias("_group_start"))
-    return numbered.join(F.broadcast(starts), group).withColumn(
+    # One row per group (per study): counted, then broadcast under the row
+    # bound, so a study holding most rows is never gathered by a join shuffle.
+    starts = sized_broadcast(numbered.groupBy(group).agg(F.min(name).alias("_group_start")),
+                             config.BROADCAST_MAX_ROWS)
+    return numbered.join(starts, group).withColumn(
         name, (F.col(name) - F.col("_group_start") + 1).cast("bigint")
     ).drop("_group_start")

@@ -46,7 +46,9 @@ def restrict(studies: DataFrame, ids: list[str]) -> DataFrame:
         return studies.where(F.col("study_id").isin(ids))
     spark = studies.sparkSession
     wanted = spark.createDataFrame([(i,) for i in ids], "study_id STRING")
-    return studies.join(F.broadcast(wanted), "study_id", "left_semi")
+    if len(ids) <= config.BROADCAST_MAX_ROWS:
+        wanted = F.broadcast(wanted)
+    return studies.join(wanted, "study_id", "left_semi")
 
 
 def _with_zeros(spark: SparkSession, counts: DataFrame, ids: list[str]) -> DataFrame:
