@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gwasforge.functions.paths import raw_study_id, with_slash
+from gwasforge.functions.paths import raw_study_id
 from gwasforge.schemas import STUDY_TYPES
 from gwasforge.sources.readers import list_objects, qualify, validate_studies
 
