@@ -25,7 +25,9 @@ from gwasforge.operators.filters import frequency_band, is_hit
 from gwasforge.operators.intervals import (
     flag_in_gene, gene_windows, merge_intervals, range_match,
 )
-from gwasforge.schemas import REGION_COLUMNS, SLIM_COLUMNS, STUDY_COLUMNS
+from gwasforge.schemas import (
+    REGION_COLUMNS, STUDY_COLUMNS, WIDE_COLUMNS, region_columns, slim_columns,
+)
 
 
 def _hit_loci(studies: DataFrame, threshold: float, flank: int) -> DataFrame:
@@ -138,7 +140,7 @@ def region_export(
     """The region export: ``study_id`` plus its 13 fields, one row per distinct output row."""
     out = region_rows(studies, variant_index, genes, panel, threshold, hit_flank, gene_flank,
                       bin_size, broadcast)
-    return out.select("study_id", *REGION_COLUMNS)
+    return region_columns(out)
 
 
 def region_selection_reasons(studies: DataFrame, variant_index: DataFrame, genes: DataFrame,
@@ -175,7 +177,7 @@ def slim_export(studies: DataFrame, variant_index: DataFrame, lo: float = config
     banded = frequency_band(studies.select(*STUDY_COLUMNS), lo, hi)
     keyed = with_variant_key(banded, pair_name=None)
     pairs = annotate(keyed, id_lookup(variant_index), keep_key=True)
-    return pairs.select("study_id", *SLIM_COLUMNS)
+    return slim_columns(pairs)
 
 
 def wide_export(
@@ -191,7 +193,7 @@ def wide_export(
     """Every column of rows near a hit or a padded gene, with key and annotation. No panel rule."""
     out = region_rows(studies, variant_index, genes, None, threshold, hit_flank, gene_flank,
                       bin_size, broadcast, keep_key=True)
-    return out.select("snpid", *STUDY_COLUMNS, "rs_id", "chr_id_b37", "position_b37")
+    return out.select(*WIDE_COLUMNS)
 
 
 def gene_proximity(variant_index: DataFrame, genes: DataFrame,
