@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasforge import config
@@ -100,17 +100,13 @@ def bin_intervals(df: DataFrame, lo: str = "window_start", hi: str = "window_end
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it for a shuffle join.
 
-    The table is written once to a fresh folder under the shared checkpoint
-    folder, which cuts its lineage (an executor lost later does not force a
-    recomputation); an observation counts the rows during that write, so the
-    size check costs no extra job.
+    The table is checkpointed to the shared checkpoint folder first (a
+    reliable checkpoint: lineage is cut, so an executor lost later does not
+    force a recomputation), then counted; the count is the size check.
     """
-    spark = df.sparkSession
-    path = config.work_path(spark, "sized")
-    seen = Observation("rows")
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
-    stable = spark.read.parquet(path)
-    return F.broadcast(stable) if seen.get["n"] <= max_rows else stable
+    config.shared_dir(df.sparkSession)
+    stable = df.checkpoint(eager=True)
+    return F.broadcast(stable) if stable.count() <= max_rows else stable
 
 
 def _prepare(intervals: DataFrame, keys: Sequence[str], bin_size: int,
