@@ -9,6 +9,7 @@ from gwasforge.plans import batch, exports
 from gwasforge.sources import catalog, readers, sinks
 from tests import edge_rows as fx
 
+# Object-store roots and listings below are made up for the tests.
 RAW = "gs://bucket/raw/"
 EXP = "gs://bucket/exports/"
 
