@@ -85,3 +85,21 @@ def test_key_invariance(spark):
     df = spark.createDataFrame(rows, "g bigint, chrom string, pos bigint, ref string, alt string")
     keys = with_variant_key(df).groupBy("g").agg(F.count_distinct("snpid").alias("n")).collect()
     assert all(r.n == 1 for r in keys)
+
+
+def test_study_sizes_are_close_to_exact(spark, data_dir):
+    import os
+
+    from gwasforge import jobs
+    from tests.oracle import duck
+
+    tables = os.path.join(data_dir, "sf0.01")
+    exact = dict(duck(tables).execute(
+        "SELECT study_id, count(DISTINCT concat_ws('_', chrom, CAST(pos AS VARCHAR), least(upper(ref), upper(alt)), "
+        "greatest(upper(ref), upper(alt)))) FROM sumstats GROUP BY study_id").fetchall())
+    rows = dict(duck(tables).execute("SELECT study_id, count(*) FROM sumstats GROUP BY study_id").fetchall())
+    got = jobs.study_sizes_approx(spark, tables).collect()
+    assert {r.study_id for r in got} == set(exact)
+    for r in got:
+        assert r.n_rows == rows[r.study_id]
+        assert abs(r.n_variants_approx - exact[r.study_id]) <= 0.05 * exact[r.study_id]
