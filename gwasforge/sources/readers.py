@@ -110,28 +110,70 @@ def qualify(spark: SparkSession, path: str) -> str:
     return with_slash(fs.makeQualified(p).toString())
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, on_executors: bool = True) -> DataFrame:
     """List every object under ``root`` as ``path, modification_time, length``.
 
-    Uses the Hadoop file system of the session, so the same call lists local
-    disks and object stores; commit markers (``_SUCCESS``) and ``_temporary``
-    objects are included, unlike in Spark's data-file listing. The listing
-    holds paths only, never data.
+    Commit markers (``_SUCCESS``) and ``_temporary`` objects are included,
+    unlike in Spark's data-file listing; the root itself is the first row.
+    The driver lists only the root's first level (one entry per study
+    folder); with ``on_executors`` each folder is then walked by a task using
+    Arrow's file systems (local, HDFS, S3, GCS), so a root with millions of
+    objects is never walked by the driver. Otherwise the session's Hadoop
+    file system walks it on the driver.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(conf)
-    rows = [(with_slash(fs.makeQualified(base).toString()), None, 0)]
-    it = fs.listFiles(base, True)
-    while it.hasNext():
-        st = it.next()
-        rows.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
+    top = with_slash(fs.makeQualified(base).toString())
     schema = "path STRING, ms BIGINT, length BIGINT"
-    df = spark.createDataFrame(rows, schema)
-    return df.select(
-        "path", F.timestamp_millis("ms").alias("modification_time"), "length"
-    )
+    rows, folders = [(top, None, 0)], []
+    if on_executors:
+        for st in fs.listStatus(base):
+            if st.isDirectory():
+                folders.append(st.getPath().toString())
+            else:
+                rows.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
+    else:
+        it = fs.listFiles(base, True)
+        while it.hasNext():
+            st = it.next()
+            rows.append((st.getPath().toString(), st.getModificationTime(), st.getLen()))
+    listed = spark.createDataFrame(rows, schema)
+    if folders:
+        n = max(1, min(len(folders), spark.sparkContext.defaultParallelism * 4))
+        walked = spark.createDataFrame([(f,) for f in folders], "folder STRING").repartition(n)
+        listed = listed.unionByName(walked.mapInArrow(_walk_folders, schema))
+    return listed.select("path", F.timestamp_millis("ms").alias("modification_time"), "length")
+
+
+def _walk_folders(batches):
+    """Every file below each folder, as ``path, ms, length`` in the folder's own URI form."""
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        paths, times, sizes = [], [], []
+        for folder in batch.column("folder").to_pylist():
+            if folder.startswith("file:"):
+                local = folder[len("file:"):]
+                filesystem, inner, prefix = pafs.LocalFileSystem(), local, "file:"
+            else:
+                filesystem, inner = pafs.FileSystem.from_uri(folder)
+                prefix = folder[: folder.index("://") + 3]
+            for info in filesystem.get_file_info(pafs.FileSelector(inner, recursive=True)):
+                # Hadoop's local file system keeps hidden ".<name>.crc" checksum
+                # files beside each file and does not list them; neither do we.
+                if prefix == "file:" and info.base_name.startswith(".") and info.base_name.endswith(".crc"):
+                    continue
+                if info.type == pafs.FileType.File:
+                    paths.append(prefix + info.path)
+                    times.append(info.mtime_ns // 1_000_000)
+                    sizes.append(info.size)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array(times, pa.int64()), pa.array(sizes, pa.int64())],
+            names=["path", "ms", "length"],
+        )
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = REGION_COLUMNS, sep: str = ",",

@@ -131,3 +131,18 @@ def test_finished_prefers_plain_layout(spark):
     half = catalog.half_written_exports(listing(spark, [EXP, f"{EXP}C/part-0.csv", f"{EXP}D/_temporary/0/x",
                                                         f"{EXP}A/_SUCCESS"]), EXP).collect()
     assert sorted((r.study_id, r.n_objects) for r in half) == [("C", 1), ("D", 1)]
+
+
+def test_listing_on_executors_equals_driver_walk(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "raw2")
+    for sid in ["S1", "S2", "007"]:
+        spark.range(5).repartition(2).write.parquet(os.path.join(root, f"{sid}.parquet"))
+    os.makedirs(os.path.join(root, "S3.parquet", "_temporary", "0"))
+    with open(os.path.join(root, "S3.parquet", "_temporary", "0", "part-0.parquet"), "w") as fh:
+        fh.write("x")
+    with open(os.path.join(root, "notes.txt"), "w") as fh:
+        fh.write("y")
+    spread = sorted(map(tuple, readers.list_objects(spark, root).collect()))
+    walked = sorted(map(tuple, readers.list_objects(spark, root, on_executors=False).collect()))
+    assert spread == walked
+    assert any(p.endswith("S3.parquet/_temporary/0/part-0.parquet") for p, _, _ in spread)
