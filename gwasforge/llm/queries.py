@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gwasforge.llm import mixing, secret_scan, sharding
+from gwasforge.llm import (
+    backoff_scores,
+    decontamination,
+    jaccard_join,
+    mixing,
+    secret_scan,
+    sharding,
+    toxicity,
+    url_rules,
+    vector_neighbours,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,6 +35,37 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.secret_report(table(spark, tables_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of the item found."""
+    leaks = decontamination.contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "containment")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, by a model learned from the labelled ones."""
+    return toxicity.toxicity_report(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of each embedding by cosine similarity."""
+    return vector_neighbours.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of each document, with near equal bytes per shard."""
     return sharding.assign_shards(table(spark, tables_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of each document under the word pairs of the corpus."""
+    return backoff_scores.score_documents(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class, links and group of each document by the similarity of its word shingles."""
+    return jaccard_join.near_duplicates(table(spark, tables_dir, "documents")).drop("key")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of each page's URL."""
+    return url_rules.judge_urls(table(spark, tables_dir, "pages"))
