@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gwasforge.llm.storage import stored
+from gwasforge.llm.storage import key_side, stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -63,14 +63,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float =
     met = each.select("key", shingle_at("words", F.col("at")).alias("shingle")).join(sought, "shingle")
     candidates = stored(met.select("key", "item").distinct(), "benchmark-candidates")
 
-    pairs = candidates.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item_ids", "shingles")).alias("items"))
-    found = texts.join(stored(pairs, "benchmark-pairs"), "key").dropDuplicates(["key"])
-    found = found.select("doc_id", "key", "items", words_of("text").alias("words"))
+    # Only the texts of candidates are read again; the rest is not moved.
+    keys = stored(candidates.select("key").distinct(), "benchmark-keys")
+    found = texts.join(key_side(keys), "key", "left_semi").dropDuplicates(["key"])
+    found = found.select("doc_id", "key", words_of("text").alias("words"))
     hashes = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS), lambda i: shingle_at("words", i))
-    held = found.select("doc_id", "key", "items", F.array_distinct(hashes).alias("held"))
-    checked = held.select("doc_id", "key", "held", F.explode("items").alias("item")).select(
-        "doc_id", "key", F.col("item")["item_ids"].alias("item_ids"),
-        (F.size(F.array_intersect(F.col("item")["shingles"], "held")) / F.size(F.col("item")["shingles"])).alias("containment"),
+    held = found.select("doc_id", "key", F.array_distinct(hashes).alias("held"))
+    checked = held.join(candidates, "key").join(items, "item").select(
+        "doc_id", "key", "item_ids",
+        (F.size(F.array_intersect("shingles", "held")) / F.size("shingles")).alias("containment"),
     )
     return checked.where(F.col("containment") >= min_containment).select(
         "doc_id", "key", F.explode("item_ids").alias("item_id"), "containment"
@@ -79,5 +80,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float =
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """The documents without benchmark items, with the columns of ``docs``."""
-    leaks = stored(contaminated(docs, benchmark, min_containment).select(F.col("key").alias("_key")).distinct(), "benchmark-leaks")
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(leaks, "_key", "left_anti").select(*docs.columns)
+    leaks = contaminated(docs, benchmark, min_containment).select(F.col("key").alias("_key")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    return keyed.join(key_side(stored(leaks, "benchmark-leaks")), "_key", "left_anti").select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gwasforge.config import work_path
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Hash keys that are sent to every executor at the most: 2 million take about 32 MB.
+BROADCAST_KEYS = 2_000_000
+
+
+def key_side(keys: DataFrame) -> DataFrame:
+    """A stored table of one 64-bit key column, as a join side: broadcast if it is small, else shuffled."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
