@@ -64,11 +64,17 @@ def study_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.discover_studies(raw_listing(spark, tables_dir), RAW_ROOT)
 
 
+def every_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``study_id`` of each study that has rows or is listed, so that no export depends on a complete listing."""
+    with_rows = studies(spark, tables_dir).select("study_id").where("study_id is not null")
+    return study_catalog(spark, tables_dir).select("study_id").unionByName(with_rows).distinct()
+
+
 # ---- reading -------------------------------------------------------------
 
 def read_studies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All study rows with checked, widened columns; fails on a NULL allele."""
-    return readers.validate_studies(table(spark, tables_dir, "sumstats")).select(*STUDY_COLUMNS)
+    """All study rows with checked, widened columns, extra ones included; fails on a NULL allele."""
+    return readers.validate_studies(table(spark, tables_dir, "sumstats"))
 
 
 def read_gene_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,9 +201,12 @@ def region_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  genes(spark, tables_dir), panel(spark, tables_dir))
 
 
-def region_export_panel_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exports.panel_only_export(studies(spark, tables_dir), variant_index(spark, tables_dir),
-                                     panel(spark, tables_dir))
+def region_export_panel_only(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Panel variants of every study, written as one headerless CSV folder per study."""
+    index, listed = variant_index(spark, tables_dir), panel(spark, tables_dir)
+    return batch.run_batch(studies(spark, tables_dir), every_study(spark, tables_dir),
+                           lambda rows: exports.panel_only_export(rows, index, listed),
+                           out_root or config.work_path(spark, "panel-export"), mode="error").rows
 
 
 def region_export_suggestive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,20 +517,20 @@ def _slim_pipeline(spark: SparkSession, tables_dir: str):
 
 
 def region_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Region export of every listed study, written as one headerless CSV folder per study.
+    """Region export of every study, written as one headerless CSV folder per study.
 
     Refuses to overwrite an existing study folder; studies without selected
     rows still get a committed, empty folder. Returns the rows written.
     """
     out_root = out_root or config.work_path(spark, "region-export")
-    return batch.run_batch(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+    return batch.run_batch(studies(spark, tables_dir), every_study(spark, tables_dir),
                            _region_pipeline(spark, tables_dir), out_root, mode="error").rows
 
 
 def slim_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Slim export of every listed study, written as one headerless TSV folder per study."""
+    """Slim export of every study, written as one headerless TSV folder per study."""
     out_root = out_root or config.work_path(spark, "slim-export")
-    return batch.run_batch(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+    return batch.run_batch(studies(spark, tables_dir), every_study(spark, tables_dir),
                            _slim_pipeline(spark, tables_dir), out_root, mode="error", sep="\t").rows
 
 

@@ -13,6 +13,7 @@ the executors.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -154,7 +155,6 @@ def export_until_done(
     export_listing: DataFrame | None = None,
     export_root: str | None = None,
     round_size: int = config.BATCH_SIZE,
-    max_rounds: int = 1_000_000,
 ) -> DataFrame:
     """Repeat ``resume`` in rounds of at most ``round_size`` studies until none is pending.
 
@@ -162,7 +162,7 @@ def export_until_done(
     """
     spark = studies.sparkSession
     results = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         done = resume(studies, study_catalog, pipeline, out_root, completion_table,
                       export_listing, export_root, limit=round_size)
         got = done.counts.collect()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasforge.functions.paths import raw_study_id, with_slash
@@ -49,7 +49,7 @@ def read_studies(spark: SparkSession, paths: str | Sequence[str], root: str | No
         reader = reader.option("mergeSchema", "true")
     df = reader.parquet(*_as_list(paths))
     if root is not None:
-        sid = raw_study_id(F.col("_metadata.file_path"), qualify(spark, root))
+        sid = raw_study_id(unescaped(F.col("_metadata.file_path")), qualify(spark, root))
         df = df.withColumn("study_id", sid)
     return validate_studies(df)
 
@@ -102,6 +102,11 @@ def listing(df: DataFrame) -> DataFrame:
     return conform(df, LISTING_TYPES, "listing", keep_extra=False)
 
 
+def unescaped(path: Column) -> Column:
+    """A path with its ``%XX`` escapes undone; a plus sign stays as it is."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """A path in the fully qualified form Spark reports for files (``file:/...``, ``gs://...``)."""
     jvm = spark.sparkContext._jvm
@@ -216,6 +221,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.option("recursiveFileLookup", "true").text(with_slash(root))
     path = F.col("_metadata.file_path")
     folder = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
-    sid = F.when(folder.startswith("study_id="), F.substring(folder, 10, 1 << 30)).otherwise(folder)
+    folder = unescaped(folder)
+    # Spark escapes special characters of a partition value once more.
+    sid = F.when(folder.startswith("study_id="), unescaped(F.substring(folder, 10, 1 << 30))).otherwise(folder)
     return df.select(sid.alias("study_id"), path.alias("file"), F.col("value").alias("line"))
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gwasforge import jobs
 from gwasforge.plans import batch, exports
 from gwasforge.sources import catalog, readers, sinks
 from tests import edge_rows as fx
@@ -146,3 +147,26 @@ def test_listing_on_executors_equals_driver_walk(spark, scratch_dir):
     walked = sorted(map(tuple, readers.list_objects(spark, root, on_executors=False).collect()))
     assert spread == walked
     assert any(p.endswith("S3.parquet/_temporary/0/part-0.parquet") for p, _, _ in spread)
+
+
+def test_exports_cover_studies_missing_from_the_listing(spark, data_dir, scratch_dir):
+    """A study that has rows but no listed object is exported all the same."""
+    tables = os.path.join(data_dir, "sf0.001")
+    some = spark.read.parquet(f"{tables}/sumstats.parquet").groupBy("study_id").count().orderBy("count").tail(1)[0].study_id
+    for name in ("sumstats", "variant_index", "gene_index", "hm3_panel"):
+        os.symlink(f"{tables}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    listing = spark.read.parquet(f"{tables}/study_files.parquet")
+    listing.where(~listing.path.contains(some)).write.parquet(f"{scratch_dir}/study_files.parquet")
+    for job in (jobs.slim_export, jobs.region_export, jobs.region_export_panel_only):
+        assert sorted(map(str, job(spark, scratch_dir).collect())) == sorted(map(str, job(spark, tables).collect()))
+    assert jobs.slim_export(spark, scratch_dir).where(f"study_id = '{some}'").count() > 0
+
+
+def test_study_ids_with_special_characters_survive(spark, scratch_dir):
+    """Ids made up for the test, in a folder whose name holds a space."""
+    ids = ["A:1", "B 2", "C%3", "D+4"]
+    rows = spark.createDataFrame([(i, "1", n) for n, i in enumerate(ids)], "study_id string, chrom string, pos long")
+    root = f"{scratch_dir}/with space/out"
+    sinks.write_studies(rows, root, ids, nonempty=set(ids))
+    back = readers.read_lines(spark, root).select("study_id").distinct().collect()
+    assert sorted(r.study_id for r in back) == sorted(ids)
