@@ -1,9 +1,15 @@
 """Score documents by a word-pair language model with stupid backoff.
 
 The model is the counts of words and word pairs in the whole corpus. A pair
-that other texts also hold scores its share among the pairs that begin with the
-same word; any other word scores its own frequency, discounted. What only the
+that other texts also hold scores its share among the occurrences of its first
+word; any other word scores its own frequency, discounted. What only the
 scored text itself says is no evidence for it.
+
+Texts are put into blocks. Each block asks for the count of each of its
+distinct words and pairs once: the n-grams of all blocks are partitioned by
+hash and counted there, and the counts are joined back to the blocks. This
+moves a few bytes per word, where a row per document and pair takes many times
+the size of the texts.
 """
 
 from __future__ import annotations
@@ -12,64 +18,147 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from gwasforge.llm.storage import stored
-from gwasforge.llm.text_shingles import word_windows
+from gwasforge.llm.text_shingles import mixed, plain_words, stretch_hashes
 
 BACKOFF = 0.4
+# Text of a block; a longer document has a block of its own.
+BLOCK_BYTES = 4_000_000
+# Text whose n-grams one task counts.
+PART_BYTES = 16_000_000
+# Parts of a small corpus.
+MIN_PARTS = 64
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers as compressed bytes; those of equal weight stand together."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, length: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * length, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """``key, pair, before, word, n``: the distinct word pairs of each text, and how often it has them.
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """``block, doc_ids, bytes, n_words, words``: consecutive documents, with the words of each on a line of ``words``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, ids, lines, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def row() -> pa.RecordBatch:
+            data = ("\n".join(lines) + "\n").encode("utf-8", "surrogatepass")
+            n_words = sum(line.count(" ") + 1 for line in lines if line)
+            words = pa.compress(data, "zstd", asbytes=True)
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, (block, ids, len(data), n_words, words)))], schema)
+
+        schema = None
+        for batch in batches:
+            id_type = batch.schema.field("doc_id").type
+            schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(id_type)), ("bytes", pa.int64()), ("n_words", pa.int64()), ("words", pa.binary())])
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                line = plain_words(text.as_py())
+                if ids and size + len(line) > BLOCK_BYTES:
+                    yield row()
+                    block, ids, lines, size = block + 1, [], [], 0
+                ids.append(doc_id.as_py())
+                lines.append(line)
+                size += len(line) + 1
+        if ids:
+            yield row()
+
+    fields = [("block", LongType()), ("doc_ids", ArrayType(docs.schema["doc_id"].dataType)), ("bytes", LongType()), ("n_words", LongType()), ("words", BinaryType())]
+    return docs.select("doc_id", "text").mapInArrow(pack, StructType([StructField(*field) for field in fields]))
 
-    All are hashes. The first word stands alone, in a pair of hash 0.
+
+class BlockGrams:
+    """The words and pairs of a block: ``grams`` are their distinct hashes in order, ``n`` how often each occurs.
+
+    ``doc`` has the number of the document of each word, ``word`` and ``pair``
+    the place of each word and pair in ``grams``. ``second`` marks the words that end a pair.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def __init__(self, words: bytes, size: int):
+        data = np.frombuffer(pa.decompress(words, size, "zstd", asbytes=True), np.uint8)
+        ends = np.flatnonzero((data == 32) | (data == 10))
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        line_ends = data[ends] == 10
+        doc, full = np.cumsum(line_ends) - line_ends, ends > starts
+        self.doc = doc[full]
+        hashes = stretch_hashes(data, starts[full], ends[full])
+        self.second = np.diff(self.doc, prepend=-1) == 0
+        pairs = mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])[self.second[1:]]
+        self.grams, places, self.n = np.unique(np.concatenate([hashes, pairs]), return_inverse=True, return_counts=True)
+        self.word, self.pair = places[: len(hashes)], places[len(hashes) :]
+
+
+def gram_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """``block, part, size, counts``: how often the corpus has the n-grams of each block, in the order of their hashes."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for begin in range(0, len(batch), 256):
-                found = []
-                for key, text in zip(batch["key"].iloc[begin : begin + 256], batch["text"].iloc[begin : begin + 256]):
-                    words = word_windows(text, 1)
-                    pairs = np.concatenate([words[:1] * np.uint64(0), word_windows(text, 2)[: max(0, len(words) - 1)]])
-                    pairs, first, n = np.unique(pairs, return_index=True, return_counts=True)
-                    before = np.concatenate([words[:1] * np.uint64(0), words[:-1]])
-                    columns = (pairs, before[first], words[first])
-                    found.append(pd.DataFrame({"key": key, **{c: v.view(np.int64) for c, v in zip(("pair", "before", "word"), columns)}, "n": n}))
-                yield pd.concat(found)
+            for block, words, size in zip(batch["block"], batch["words"], batch["bytes"]):
+                own = BlockGrams(words, size)
+                part = ((own.grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+                rows = [
+                    (block, i, end - begin, packed(np.diff(own.grams[begin:end], prepend=np.uint64(0))), packed(own.n[begin:end]))
+                    for i, (begin, end) in enumerate(zip(cuts, cuts[1:]))
+                    if end > begin
+                ]
+                yield pd.DataFrame(rows, columns=["block", "part", "size", "gaps", "n"])
 
-    return texts.mapInPandas(count, "key long, pair long, before long, word long, n long")
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        grams = np.concatenate([unpacked(gaps, size).cumsum() for gaps, size in zip(rows["gaps"], rows["size"])])
+        n = np.concatenate([unpacked(own, size) for own, size in zip(rows["n"], rows["size"])])
+        distinct, places = np.unique(grams, return_inverse=True)
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, places, n)
+        counts = np.split(totals[places], np.cumsum(rows["size"])[:-1])
+        return rows[["block", "part", "size"]].assign(counts=[packed(c) for c in counts])
+
+    asked = blocks.select("block", "words", "bytes").mapInPandas(ask, "block long, part int, size long, gaps binary, n binary")
+    return asked.groupBy("part").applyInPandas(count, "block long, part int, size long, counts binary")
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
-    """``doc_id, n_words, log_score, mean_log_score`` for every document.
+    """``doc_id, n_words, log_score, mean_log_score`` for every row of ``docs``.
 
     ``log_score`` adds up the natural logarithms of the scores of all words.
-    Texts without words, and NULL ones, have 0 words and no score.
+    Texts without words, and NULL ones, have 0 words and no score. Repeated
+    rows are texts of their own, so each is evidence for the others.
     """
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    texts = keyed.select("key", "text")
-    pairs = word_pairs(texts)
-    # Counts of the corpus, each table partitioned by its hash.
-    pair_counts = pairs.groupBy("pair").agg(F.sum("n").alias("pair_count"))
-    word_counts = stored(pairs.groupBy("word").agg(F.sum("n").alias("word_count")), "corpus-words")
-    total = word_counts.agg(F.coalesce(F.sum("word_count"), F.lit(1))).first()[0]
-
-    elsewhere = F.when(F.col("pair") != 0, F.col("pair_count") - F.col("n")).otherwise(F.lit(0))
-    told = pairs.join(pair_counts, "pair").withColumn("elsewhere", elsewhere)
-    # A known pair is divided by the count of its first word, an unknown one is replaced by that of its last.
-    asked = told.select("key", "n", "elsewhere", F.when(F.col("elsewhere") > 0, F.col("before")).otherwise(F.col("word")).alias("word"))
-    known = F.log(F.col("elsewhere") / F.col("word_count"))
-    unknown = F.log(F.lit(backoff) * F.col("word_count") / F.lit(float(total)))
-    worth = F.col("n") * F.when(F.col("elsewhere") > 0, known).otherwise(unknown)
-    sums = asked.join(word_counts, "word").groupBy("key").agg(F.sum("n").alias("n_words"), F.sum(worth).alias("log_score"))
-    # Rows that repeat both id and text were counted together.
-    rows = keyed.select("doc_id", "key").join(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "key").join(sums, "key", "left")
-    return rows.select(
-        "doc_id",
-        F.coalesce((F.col("n_words") / F.col("copies")).cast("long"), F.lit(0)).alias("n_words"),
-        (F.col("log_score") / F.col("copies")).alias("log_score"),
-        (F.col("log_score") / F.col("n_words")).alias("mean_log_score"),
-    )
+    blocks = stored(text_blocks(docs), "text-blocks")
+    size, total = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.sum("n_words")).first()
+    counts = stored(gram_counts(blocks, max(MIN_PARTS, size // PART_BYTES)), "gram-counts")
+    told = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("told"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids = batch["doc_ids"][row].values
+                own = BlockGrams(batch["words"][row].as_py(), batch["bytes"][row].as_py())
+                parts = batch["told"][row].as_py() or []
+                in_corpus = np.concatenate([np.empty(0, np.int64), *(unpacked(p["counts"], p["size"]) for p in parts)])
+                word = in_corpus[own.word]
+                scores = np.log(backoff * word / (total or 1))
+                # Occurrences of each pair outside the text that it stands in.
+                _, places, n = np.unique(own.doc[own.second] * len(own.grams) + own.pair, return_inverse=True, return_counts=True)
+                elsewhere = in_corpus[own.pair] - n[places]
+                second = np.flatnonzero(own.second)[elsewhere > 0]
+                scores[second] = np.log(elsewhere[elsewhere > 0] / word[second - 1])
+                n_words = np.bincount(own.doc, minlength=len(ids))
+                sums = np.bincount(own.doc, scores, len(ids))
+                none = n_words == 0
+                columns = [ids, pa.array(n_words), pa.array(sums, mask=none), pa.array(sums / np.maximum(n_words, 1), mask=none)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_score", "mean_log_score"])
+
+    id_field = StructField("doc_id", docs.schema["doc_id"].dataType)
+    result = StructType([id_field]).add("n_words", "long").add("log_score", "double").add("mean_log_score", "double")
+    return blocks.join(told, "block", "left").mapInArrow(score, result)

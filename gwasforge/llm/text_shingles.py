@@ -25,18 +25,27 @@ def word_windows(text: str | None, size: int) -> np.ndarray:
 
     A text with fewer words has one window of all its words; one without words has none.
     """
-    global _powers
     words = _WORD.findall((text or "").lower())
     if not words:
         return np.empty(0, np.uint64)
     data = np.frombuffer((" ".join(words) + " ").encode("utf-8", "surrogatepass"), np.uint8)
-    if len(data) >= len(_powers[0]):
-        length = 2 * len(data) + 2
-        _powers = tuple(np.concatenate([[np.uint64(1)], np.full(length, base).cumprod()]) for base in (_BASE, _INVERSE))
     ends = np.flatnonzero(data == 32)
     starts = np.concatenate([[0], ends[:-1] + 1])
     size = min(size, len(words))
-    starts, ends = starts[: len(starts) - size + 1], ends[size - 1 :]
+    return stretch_hashes(data, starts[: len(starts) - size + 1], ends[size - 1 :])
+
+
+def plain_words(text: str | None) -> str:
+    """The words of a text in lower case, with a space between them."""
+    return " ".join(_WORD.findall((text or "").lower()))
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of bytes from a start up to its end, wherever it stands."""
+    global _powers
+    if len(data) >= len(_powers[0]):
+        length = 2 * len(data) + 2
+        _powers = tuple(np.concatenate([[np.uint64(1)], np.full(length, base).cumprod()]) for base in (_BASE, _INVERSE))
     # A polynomial over all bytes so far; differences give the value of any stretch.
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0][: len(data)])])
     return mixed((sums[ends] - sums[starts]) * _powers[1][starts])

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,6 +135,23 @@ def test_scores_prefer_known_word_pairs(spark):
     assert score[2] < score[1] and score[3] is None and score[4] is None
 
 
+def test_scores_match_plain_counts(docs, monkeypatch):
+    # Small blocks, so that counts come together from several.
+    monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", 3000)
+    texts = [(r["doc_id"], re.findall(r"\w+", (r["text"] or "").lower())) for r in docs.collect()]
+    words = Counter(word for _, text in texts for word in text)
+    pairs = Counter(pair for _, text in texts for pair in zip(text, text[1:]))
+    expected = []
+    for doc_id, text in texts:
+        own, total = Counter(zip(text, text[1:])), 0.0
+        for before, word in zip([None, *text], text):
+            elsewhere = pairs[before, word] - own[before, word]
+            total += np.log(elsewhere / words[before] if elsewhere else 0.4 * words[word] / words.total())
+        expected.append((str(doc_id), len(text), round(total, 6) if text else None))
+    found = [(str(r["doc_id"]), r["n_words"], r["log_score"] and round(r["log_score"], 6)) for r in backoff_scores.score_documents(docs).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_tool_calls_follow_what_they_use(spark):
     # Calls are made up for the test.
     calls = [(1, 1, "b", "find", '{"q": "$a"}'), (1, 2, "a", "find", '{ "n":1,"q":"x" }'), (1, 3, "c", "find", '{"q":"$c"}'), (1, 4, None, None, None)]
