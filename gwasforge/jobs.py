@@ -641,7 +641,7 @@ def read_export_back(spark: SparkSession, tables_dir: str, out_root: str | None
 def _merged_slim(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     slim_export(spark, tables_dir, f"{work}/parts")
     lines = delivery.export_lines(spark, f"{work}/parts")
-    merged = delivery.merge_parts(lines, SLIM_COLUMNS, "\t", study_catalog(spark, tables_dir))
+    merged = delivery.merge_parts(lines, SLIM_COLUMNS, "\t", every_study(spark, tables_dir))
     return merged.checkpoint(eager=True)
 
 
@@ -666,7 +666,7 @@ def slim_export_with_ids(spark: SparkSession, tables_dir: str, out_root: str | N
     out_root = out_root or config.work_path(spark, "slim-with-ids")
     rows = filters.drop_missing_id(slim_export_rows(spark, tables_dir)).checkpoint(eager=True)
     merged = delivery.merge_parts(delivery.as_lines(rows, SLIM_COLUMNS, "\t"), SLIM_COLUMNS, "\t",
-                                  study_catalog(spark, tables_dir))
+                                  every_study(spark, tables_dir))
     delivery.deliver_merged(merged, out_root)
     return rows
 
@@ -680,6 +680,8 @@ def wide_export(spark: SparkSession, tables_dir: str, out_root: str | None = Non
                                gene_flank=gene_flank).checkpoint(eager=True)
     sinks.write_single_files(rows.withColumn("study", F.col("study_id")), out_root,
                              partition="study")
+    without_rows = every_study(spark, tables_dir).join(rows.select("study_id").distinct(), "study_id", "left_anti")
+    sinks.write_header_files(without_rows.withColumnRenamed("study_id", "study"), ",".join(rows.columns), out_root)
     return rows
 
 
@@ -693,7 +695,7 @@ def region_export_archives(spark: SparkSession, tables_dir: str, dest: str | Non
     dest = dest or config.work_path(spark, "region-archives")
     rows = region_export_rows(spark, tables_dir).checkpoint(eager=True)
     merged = delivery.merge_parts(delivery.as_lines(rows, REGION_COLUMNS, ","), REGION_COLUMNS, ",",
-                                  study_catalog(spark, tables_dir))
+                                  every_study(spark, tables_dir))
     delivery.archive(merged, dest).collect()
     return rows
 
@@ -701,9 +703,9 @@ def region_export_archives(spark: SparkSession, tables_dir: str, dest: str | Non
 def publish_zip_archives(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Merged region exports published as one ZIP per study: study_id, archive, n_lines."""
     dest = dest or config.work_path(spark, "delivery")
-    rows = region_export_rows(spark, tables_dir)
+    rows = region_export_rows(spark, tables_dir).checkpoint(eager=True)
     merged = delivery.merge_parts(delivery.as_lines(rows, REGION_COLUMNS, ","), REGION_COLUMNS, ",",
-                                  study_catalog(spark, tables_dir))
+                                  every_study(spark, tables_dir))
     return delivery.archive(merged, dest).checkpoint(eager=True)
 
 SLIM_EXPORT_WITH_IDS_SQL = f"SELECT * FROM ({SLIM_EXPORT_SQL}) t WHERE rs_id IS NOT NULL"

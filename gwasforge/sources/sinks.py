@@ -176,6 +176,13 @@ def write_single_files(df: DataFrame, root: str, sep: str = ",", header: bool =
     writer.csv(with_slash(root))
 
 
+def write_header_files(studies: DataFrame, header_line: str, root: str) -> None:
+    """A file with only a header line for each study; the one column of ``studies`` names the folders."""
+    column = studies.columns[0]
+    lines = studies.distinct().withColumn("line", F.lit(header_line))
+    lines.write.partitionBy(column).mode("append").text(with_slash(root))
+
+
 def merge_lines(lines: DataFrame, header_line: str, studies: DataFrame | None = None) -> DataFrame:
     """Each study's part lines as one numbered file body under a single header.
 

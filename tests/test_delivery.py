@@ -79,3 +79,14 @@ def test_region_export_archives(spark, data_dir, scratch_dir):
         assert text[0] == ",".join(REGION_COLUMNS)
         got.update((sid, t) for t in text[1:])
     assert got == want
+
+
+def test_wide_files_cover_every_study(spark, data_dir, scratch_dir):
+    tables, out = os.path.join(data_dir, TABLES), os.path.join(scratch_dir, "wide")
+    rows = jobs.wide_export(spark, tables, out)
+    files = [line for line in spark.read.text(out).collect()]
+    header = ",".join(rows.columns)
+    heads = Counter(line.study for line in files if line.value == header)
+    assert heads == Counter(r.study_id for r in jobs.every_study(spark, tables).collect())
+    assert len(heads) > rows.select("study_id").distinct().count()
+    assert len(files) == rows.count() + len(heads)
