@@ -49,23 +49,26 @@ def panel_keys(variant_index: DataFrame, panel: DataFrame) -> DataFrame:
     return resolve_panel(panel, variant_index).select("snpid").distinct()
 
 
-def lookup_with_panel_flag(variant_index: DataFrame, panel: DataFrame | None,
-                           flag: str = "_panel", max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """The id lookup plus a per-key flag: 1 when any index row of that key is on the panel.
+def panel_flag(keyed: DataFrame, variant_index: DataFrame, panel: DataFrame | None,
+               flag: str = "_panel", max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add ``flag`` = 1 to rows whose ``snpid`` is that of an index row on the panel (0 everywhere without one).
 
     The panel's keys (about one per panel entry) are checkpointed, counted and
-    broadcast when under ``max_rows``: the lookup then reaches the annotation
-    join as a plain shuffle on ``snpid``, which lets adaptive execution split a
-    hot key there. Above the bound the keys are joined by a shuffle instead.
+    broadcast when under ``max_rows``, so the rows are marked where they are.
+    Above the bound the keys are joined by a shuffle instead.
     """
-    lookup = id_lookup(variant_index)
     if panel is None:
-        return lookup.withColumn(flag, F.lit(0))
+        return keyed.withColumn(flag, F.lit(0))
     keys = sized_broadcast(panel_keys(variant_index, panel).withColumn("_on", F.lit(1)), max_rows)
-    marked = lookup.join(keys, "snpid", "left")
+    marked = keyed.join(keys, "snpid", "left")
     return marked.withColumn(flag, F.coalesce(F.col("_on"), F.lit(0))).drop("_on")
 
 
+def lookup_with_panel_flag(variant_index: DataFrame, panel: DataFrame | None, flag: str = "_panel") -> DataFrame:
+    """The id lookup plus a per-key flag: 1 when any index row of that key is on the panel."""
+    return panel_flag(id_lookup(variant_index), variant_index, panel, flag)
+
+
 def annotate(df: DataFrame, lookup: DataFrame, keep_key: bool = False) -> DataFrame:
     """Pair each keyed study row with every index row of equal key; equal pairs once.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gwasforge import config
 from gwasforge.functions.keys import with_index_key, with_variant_key
-from gwasforge.operators.annotate import annotate, id_lookup, lookup_with_panel_flag
+from gwasforge.operators.annotate import annotate, id_lookup, panel_flag
 from gwasforge.operators.filters import frequency_band, is_hit
 from gwasforge.operators.intervals import (
     flag_in_gene, gene_windows, merge_intervals, range_match,
@@ -84,7 +84,7 @@ def selection_flags(
 
 def select_and_annotate(flagged: DataFrame, lookup: DataFrame, keep_key: bool = False,
                         reasons: bool = False, rule=None) -> DataFrame:
-    """Join flagged, keyed rows to the flagged lookup, keep those a rule selects, dedupe."""
+    """Join keyed rows to the lookup, keep those a rule selects by the flags of either, dedupe."""
     rule = rule if rule is not None else (
         (F.col("_hit") == 1) | (F.col("_gene") == 1) | (F.col("_panel") == 1))
     joined = flagged.join(lookup, "snpid", "inner").where(rule)
@@ -123,7 +123,9 @@ def region_rows(
     """
     rows = with_variant_key(studies.select(*STUDY_COLUMNS), pair_name=None)
     flagged = selection_flags(rows, genes, threshold, hit_flank, gene_flank, bin_size, broadcast, hits)
-    return select_and_annotate(flagged, lookup_with_panel_flag(variant_index, panel), keep_key, reasons)
+    # All flags belong to the study rows, so rows that no rule selects go before the annotation shuffle.
+    flagged = panel_flag(flagged, variant_index, panel)
+    return select_and_annotate(flagged, id_lookup(variant_index), keep_key, reasons)
 
 
 def region_export(

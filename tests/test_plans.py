@@ -99,3 +99,11 @@ def test_hot_variant_key_is_split(spark, tables):
             spark.conf.unset(k)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert "SortMergeJoin(skew=true)" in text
+
+
+@pytest.mark.parametrize("name", ["region_export_rows", "region_export_suggestive"])
+def test_rows_are_selected_before_annotation(spark, tables, name):
+    plan = getattr(jobs, name)(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    before, _, below = plan.partition("Join Inner, (snpid")
+    assert below and "Filter" not in before
+    assert " OR " in below.split("Join LeftOuter")[0]
