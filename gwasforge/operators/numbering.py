@@ -33,11 +33,14 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     keys = cols + ties
     ranged = (df.repartitionByRange(partitions, *keys) if partitions
               else df.repartitionByRange(*keys))
-    local = ranged.withColumn("_range_part", F.spark_partition_id())
-    # Within a range partition the window is partitioned by that partition id,
-    # so it sorts only the rows that partition already holds.
-    w = Window.partitionBy("_range_part").orderBy(*keys)
-    local = local.withColumn("_range_local", F.row_number().over(w))
+    # The ids hold the partition and the place in it. They are stored with the
+    # rows, so both sides of the join below see the same partitions.
+    config.shared_dir(df.sparkSession)
+    stable = ranged.sortWithinPartitions(*keys).withColumn("_range_id", F.monotonically_increasing_id()).checkpoint()
+    local = stable.withColumns({
+        "_range_part": F.shiftright("_range_id", 33),
+        "_range_local": F.col("_range_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1,
+    }).drop("_range_id")
     sizes = local.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_range_n"))
     # One row per range partition, a bound the partition count sets.
     offsets = sizes.withColumn(

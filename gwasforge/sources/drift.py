@@ -105,12 +105,12 @@ def widened_schema(footers: DataFrame, required: Mapping[str, T.DataType],
     """
     n_files = footers.select("path").distinct().count()
     per_col = footers.groupBy("column").agg(
-        F.collect_set("type").alias("types"), F.count_distinct("path").alias("n_files")
+        F.collect_set("type").alias("types"), F.count_distinct("path").alias("n_files"), F.min("path").alias("path"),
     ).collect()
     seen = {r.column: r for r in per_col}
     fields = []
     for name, target in required.items():
-        if name in not_in_files and name not in seen:
+        if name in not_in_files:
             continue
         r = seen.get(name)
         if r is None or r.n_files < n_files:
@@ -123,6 +123,10 @@ def widened_schema(footers: DataFrame, required: Mapping[str, T.DataType],
         fields.append(T.StructField(name, target))
     for name in sorted(set(seen) - set(required)):
         wide = widen(seen[name].types)
+        if wide not in _SPARK_TYPES and len(seen[name].types) == 1:
+            # A type that all files agree on stays as it is, arrays and structs included.
+            fields.append(footers.sparkSession.read.parquet(seen[name].path).schema[name])
+            continue
         if wide not in _SPARK_TYPES:
             raise ValueError(f"study datasets: column '{name}' has types {sorted(seen[name].types)}, "
                              "which do not widen to one type")

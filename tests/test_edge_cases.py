@@ -1,12 +1,16 @@
 """Hand-derived results on rows built to sit on every boundary of the rules."""
 
+import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gwasforge.functions.keys import with_variant_key
 from gwasforge.plans import exports
 from gwasforge.operators import annotate, filters, intervals
+from gwasforge.operators.numbering import number_rows
+from gwasforge.sources.drift import read_drifting_studies
 from tests import edge_rows as fx
 
 
@@ -101,7 +105,6 @@ def test_float_threshold_is_not_rounded(spark):
 
 
 def test_number_rows_matches_a_sorted_count(spark):
-    from gwasforge.operators.numbering import number_rows
     rows = [(f"S{i % 3}", (i * 7919) % 101, f"x{i}") for i in range(400)] + [("S0", 5, "dup"), ("S0", 5, "dup")]
     df = spark.createDataFrame(rows, "g string, k bigint, v string")
     got = number_rows(df, ["g", "k"], "n", group="g", partitions=7).collect()
@@ -114,3 +117,20 @@ def test_number_rows_matches_a_sorted_count(spark):
         assert [k for _, k in items] == sorted(k for _, k in items)
     flat = number_rows(df, ["k"], "n", partitions=5).collect()
     assert sorted(r.n for r in flat) == list(range(1, len(rows) + 1))
+
+
+def test_number_rows_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = number_rows(spark.range(600_000).selectExpr("hash(id) AS k", "id"), ["k"], "n")
+        assert numbered.selectExpr("count(DISTINCT n)", "min(n)", "max(n)").first() == (600_000, 1, 600_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_datasets_with_and_without_study_id_and_arrays_merge(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sumstats.parquet")).limit(20).cache()
+    rows.drop("study_id").withColumn("tags", F.array(F.lit("x"))).write.parquet(f"{tmp_path}/raw/S1.parquet")
+    rows.withColumn("study_id", F.lit("wrong")).write.parquet(f"{tmp_path}/raw/S2.parquet")
+    merged = read_drifting_studies(spark, f"{tmp_path}/raw/")
+    assert {(r.study_id, str(r.tags)) for r in merged.collect()} == {("S1", "['x']"), ("S2", "None")}
