@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gwasforge import config
-from gwasforge.jobs import _KEYED, _LOOKUP, every_study, panel, studies, table, variant_index
-from gwasforge.operators import association
+from gwasforge.jobs import _KEYED, _LISTED, _LOOKUP, every_study, panel, studies, table, variant_index
+from gwasforge.operators import association, leads, quality
 from gwasforge.plans import delivery
 from gwasforge.schemas import STUDY_COLUMNS
 
@@ -57,8 +57,43 @@ def apply_redeliveries(spark: SparkSession, tables_dir: str, out_root: str | Non
     return association.redelivered(current, deliveries, newest)
 
 
+def lead_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strongest variant of each neighbourhood of hits in each study, with the nearest gene."""
+    found = leads.independent_leads(studies(spark, tables_dir))
+    return leads.with_nearest_gene(found, table(spark, tables_dir, "gene_index"))
+
+
+def study_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated, unindexed and unusable rows of every study, and the inflation of its test statistics."""
+    return quality.study_quality(studies(spark, tables_dir), variant_index(spark, tables_dir), every_study(spark, tables_dir))
+
+
 # SQL statements of the results, over views named after the input tables.
 
+# Without n_hits, and only with leads that no stronger hit is near: the others need a loop.
+UNCONTESTED_LEADS_SQL = f"""WITH {_KEYED},
+hit AS (SELECT study_id, chrom, pos, snpid, min(pval) AS pval FROM keyed WHERE pval <= 5e-8 GROUP BY ALL),
+top AS (SELECT * FROM hit h WHERE NOT EXISTS (SELECT 1 FROM hit o
+        WHERE o.study_id = h.study_id AND o.chrom = h.chrom AND abs(o.pos - h.pos) <= 500000
+          AND (o.pval, o.pos, o.snpid) < (h.pval, h.pos, h.snpid)))
+SELECT t.*, g.gene_id, CASE WHEN g.gene_id IS NOT NULL THEN greatest(0, g.start - pos, pos - g."end") END AS gene_distance
+FROM top t LEFT JOIN gene_index g ON g.chr = t.chrom
+QUALIFY row_number() OVER (PARTITION BY study_id, snpid
+                           ORDER BY greatest(0, g.start - pos, pos - g."end"), g.gene_id) = 1"""
+
+STUDY_QUALITY_REPORT_SQL = f"""WITH {_KEYED}, {_LOOKUP}, {_LISTED},
+d AS (SELECT DISTINCT * FROM sumstats),
+repeats AS (SELECT study_id, count(*) AS n_distinct,
+                   median((beta / se) * (beta / se)) FILTER (isfinite(beta) AND isfinite(se) AND se > 0) AS middle
+            FROM d GROUP BY study_id),
+c AS (SELECT study_id, count(*) AS n_rows, count(*) FILTER (snpid NOT IN (SELECT snpid FROM lookup)) AS n_unindexed,
+             count(*) FILTER (pval IS NULL OR isnan(pval) OR pval NOT BETWEEN 0 AND 1) AS n_bad_pval
+      FROM keyed GROUP BY study_id)
+SELECT s.study_id, coalesce(n_rows, 0) AS n_rows, coalesce(n_rows - n_distinct, 0) AS n_repeats,
+       coalesce(n_unindexed, 0) AS n_unindexed, coalesce(n_bad_pval, 0) AS n_bad_pval, middle / 0.4549364 AS lambda_gc
+FROM (SELECT study_id FROM listed UNION SELECT study_id FROM sumstats) s
+LEFT JOIN c USING (study_id) LEFT JOIN repeats USING (study_id)"""
+
 CROSS_STUDY_LOOKUP_SQL = f"""WITH {_KEYED},
 hit AS (SELECT snpid, count(DISTINCT study_id) AS n_hit_studies FROM keyed WHERE pval <= 5e-8 GROUP BY snpid)
 SELECT DISTINCT snpid, study_id, greatest(upper(ref), upper(alt)) AS effect_allele,

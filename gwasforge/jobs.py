@@ -2,9 +2,9 @@
 
 Each job takes a session and a folder holding the inputs as Parquet tables
 named ``sumstats``, ``variant_index``, ``gene_index``, ``hm3_panel``,
-``study_manifest``, ``study_files`` and ``export_files`` (the last two are
-object listings of the raw and export roots), and returns the job's result as
-a DataFrame. Jobs that deliver files write them under a fresh folder of the
+``study_manifest``, ``study_requests`` (the studies to deliver), and the object
+listings ``study_files``, ``export_files`` and ``slim_export_files`` of the raw,
+region export and slim export roots, and returns the job's result as a DataFrame. Jobs that deliver files write them under a fresh folder of the
 session's shared checkpoint folder and return what they wrote.
 """
 
@@ -24,6 +24,7 @@ from gwasforge.sources import catalog, readers, sinks
 # Roots named by the object listings: raw study datasets and region exports.
 RAW_ROOT = "gs://lab-sumstats-raw/raw/harmonised/"
 EXPORT_ROOT = "gs://lab-sumstats-work/exports/region/"
+SLIM_EXPORT_ROOT = "gs://lab-sumstats-work/exports/slim/"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,6 +53,10 @@ def manifest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.read_id_list(spark, f"{tables_dir.rstrip('/')}/study_manifest.parquet", "study_id")
 
 
+def requested_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.read_id_list(spark, f"{tables_dir.rstrip('/')}/study_requests.parquet", "study_id")
+
+
 def raw_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.listing(table(spark, tables_dir, "study_files"))
 
@@ -60,6 +65,10 @@ def export_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.listing(table(spark, tables_dir, "export_files"))
 
 
+def slim_export_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readers.listing(table(spark, tables_dir, "slim_export_files"))
+
+
 def study_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.discover_studies(raw_listing(spark, tables_dir), RAW_ROOT)
 
@@ -460,14 +469,20 @@ _LISTED = f"""listed AS (
   WHERE ends_with(seg, '.parquet') AND length(seg) > 8
   GROUP BY seg)"""
 
-_FINISHED = f"""finished AS (
+
+def _finished(name: str, listing: str, root: str) -> str:
+    seg = f"split_part(substr(path, {len(root) + 1}), '/', 1)"
+    return f"""{name} AS (
   SELECT CASE WHEN starts_with(seg, 'study_id=') THEN substr(seg, 10) ELSE seg END AS study_id,
          CASE WHEN bool_or(NOT starts_with(seg, 'study_id=')) THEN 'plain' ELSE 'keyed' END AS layout
-  FROM (SELECT path AS p, {_EXP_SEG} AS seg FROM export_files
-        WHERE starts_with(path, '{EXPORT_ROOT}')) o
-  WHERE seg <> '' AND p = '{EXPORT_ROOT}' || seg || '/_SUCCESS'
+  FROM (SELECT path AS p, {seg} AS seg FROM {listing} WHERE starts_with(path, '{root}')) o
+  WHERE seg <> '' AND p = '{root}' || seg || '/_SUCCESS'
   GROUP BY 1)"""
 
+
+_FINISHED = _finished("finished", "export_files", EXPORT_ROOT)
+_FINISHED_SLIM = _finished("finished_slim", "slim_export_files", SLIM_EXPORT_ROOT)
+
 DISCOVER_STUDIES_SQL = f"WITH {_LISTED} SELECT * FROM listed"
 FINISHED_STUDIES_SQL = f"WITH {_FINISHED} SELECT * FROM finished"
 HALF_WRITTEN_EXPORTS_SQL = f"""SELECT '{EXPORT_ROOT}' || seg || '/' AS folder,
@@ -555,14 +570,24 @@ def region_export_overwrite_from(spark: SparkSession, tables_dir: str, start: in
 
 
 def region_export_manifest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Region export of the manifest's studies; fails before writing if one is not listed."""
-    chosen = catalog.select_studies(study_catalog(spark, tables_dir), manifest_lines(spark, tables_dir))
+    """Region export of the requested studies; fails before writing if one is not listed."""
+    chosen = catalog.select_studies(study_catalog(spark, tables_dir), requested_studies(spark, tables_dir))
     out_root = out_root or config.work_path(spark, "region-manifest")
     done = batch.run_batch(studies(spark, tables_dir), chosen, _region_pipeline(spark, tables_dir),
                            out_root, mode="error", completion_table=f"{out_root}/_completed")
     return done.rows
 
 
+def region_export_from_folders(spark: SparkSession, tables_dir: str, raw_root: str, out_root: str | None = None) -> DataFrame:
+    """Region export of the requested studies, read from their own folders ``<raw_root>/<id>.parquet/``.
+
+    Folders of other studies are not opened.
+    """
+    out_root = out_root or config.work_path(spark, "region-from-folders")
+    return batch.run_batch(lambda ids: readers.read_study_folders(spark, raw_root, ids),
+                           requested_studies(spark, tables_dir), _region_pipeline(spark, tables_dir), out_root).rows
+
+
 def region_export_resume(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Export every listed study without a committed export, replacing half-written output."""
     out_root = out_root or config.work_path(spark, "region-resume")
@@ -573,11 +598,11 @@ def region_export_resume(spark: SparkSession, tables_dir: str, out_root: str | N
 
 
 def slim_export_resume(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Slim export of every listed study whose export has not committed."""
+    """Slim export of every listed study whose export has not committed under the slim export root."""
     out_root = out_root or config.work_path(spark, "slim-resume")
     done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
                         _slim_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
-                        export_listing(spark, tables_dir), EXPORT_ROOT, sep="\t")
+                        slim_export_listing(spark, tables_dir), SLIM_EXPORT_ROOT, sep="\t")
     return done.rows
 
 
@@ -592,7 +617,7 @@ def export_all_until_done(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 def _in_listed(sql: str, where: str) -> str:
-    return f"""WITH {_LISTED}, {_FINISHED},
+    return f"""WITH {_LISTED}, {_FINISHED}, {_FINISHED_SLIM},
 numbered AS (SELECT study_id, row_number() OVER (ORDER BY path) AS position FROM listed)
 SELECT * FROM ({sql}) r WHERE r.study_id IN ({where})"""
 
@@ -606,7 +631,8 @@ REGION_EXPORT_RESUME_SQL = _in_listed(
     "SELECT study_id FROM listed WHERE study_id NOT IN (SELECT study_id FROM finished)")
 SLIM_EXPORT_RESUME_SQL = _in_listed(
     SLIM_EXPORT_SQL,
-    "SELECT study_id FROM listed WHERE study_id NOT IN (SELECT study_id FROM finished)")
+    "SELECT study_id FROM listed WHERE study_id NOT IN (SELECT study_id FROM finished_slim)")
+REGION_EXPORT_MANIFEST_SQL = _in_listed(REGION_EXPORT_SQL, "SELECT study_id FROM study_requests")
 EXPORT_ALL_UNTIL_DONE_SQL = f"""WITH {_LISTED}, {_FINISHED}
 SELECT l.study_id, coalesce(r.n, 0) AS n_rows
 FROM listed l

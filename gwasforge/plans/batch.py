@@ -25,6 +25,8 @@ from gwasforge import config
 from gwasforge.sources import catalog, sinks
 
 Pipeline = Callable[[DataFrame], DataFrame]
+# Study rows: one table of all studies, or a reader that opens only the studies it is given.
+Studies = DataFrame | Callable[[list[str]], DataFrame]
 
 
 def requested_ids(selected: DataFrame) -> list[str]:
@@ -36,13 +38,15 @@ def requested_ids(selected: DataFrame) -> list[str]:
 MAX_IN_LIST = 5000
 
 
-def restrict(studies: DataFrame, ids: list[str]) -> DataFrame:
-    """Study rows of the given studies.
+def restrict(studies: Studies, ids: list[str]) -> DataFrame:
+    """Study rows of the given studies; a reader opens no others.
 
     A batch's id list (1,000 by default) is pushed into the scan as an IN
     filter; a longer list is a semi-join with a broadcast id table, which is
     one row per requested study and so bounded by the catalog.
     """
+    if callable(studies):
+        return studies(ids)
     if len(ids) <= MAX_IN_LIST:
         return studies.where(F.col("study_id").isin(ids))
     spark = studies.sparkSession
@@ -68,7 +72,7 @@ class BatchResult(NamedTuple):
 
 
 def run_batch(
-    studies: DataFrame,
+    studies: Studies,
     selected: DataFrame,
     pipeline: Pipeline,
     out_root: str,
@@ -87,10 +91,10 @@ def run_batch(
     study, zeros included. With ``completion_table``, one record per study is
     appended after its data committed.
     """
-    spark = studies.sparkSession
+    spark = selected.sparkSession
     ids = requested_ids(selected)
     if not ids:
-        empty = pipeline(studies.limit(0))
+        empty = pipeline(restrict(studies, []))
         return BatchResult(spark.createDataFrame([], "study_id STRING, n_rows BIGINT"), empty, out_root)
     config.shared_dir(spark)
     rows = pipeline(restrict(studies, ids)).checkpoint(eager=True)
@@ -121,7 +125,7 @@ def finished_ids(export_listing: DataFrame | None, export_root: str | None,
 
 
 def resume(
-    studies: DataFrame,
+    studies: Studies,
     study_catalog: DataFrame,
     pipeline: Pipeline,
     out_root: str,
@@ -147,7 +151,7 @@ def resume(
 
 
 def export_until_done(
-    studies: DataFrame,
+    studies: Studies,
     study_catalog: DataFrame,
     pipeline: Pipeline,
     out_root: str,
@@ -160,7 +164,7 @@ def export_until_done(
 
     Returns ``study_id, n_rows, round`` for every study exported in any round.
     """
-    spark = studies.sparkSession
+    spark = study_catalog.sparkSession
     results = []
     for rnd in itertools.count(1):
         done = resume(studies, study_catalog, pipeline, out_root, completion_table,

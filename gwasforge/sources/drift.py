@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from gwasforge.functions.paths import raw_study_id
 from gwasforge.schemas import STUDY_TYPES
-from gwasforge.sources.readers import list_objects, qualify, validate_studies
+from gwasforge.sources.readers import list_objects, qualify, unescaped, validate_studies
 
 # Spark type names of Arrow's primitive types.
 _ARROW_NAMES = {
@@ -141,15 +141,15 @@ def data_files(listing: DataFrame) -> DataFrame:
                          & ~F.col("path").contains("/_temporary/"))
 
 
-def read_drifting_studies(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
+def read_drifting_studies(spark: SparkSession, root: str) -> DataFrame:
     """All study datasets under ``root`` as one table with widened, checked types.
 
     ``study_id`` comes from each file's dataset folder (``<root><id>.parquet/``).
     """
-    listing = listing if listing is not None else list_objects(spark, root)
-    files = data_files(listing).select("path").checkpoint(eager=True)
-    schema = widened_schema(scan_footers(files), STUDY_TYPES)
-    paths = [r.path for r in files.collect()]
-    df = spark.read.schema(schema).parquet(*paths)
-    df = df.withColumn("study_id", raw_study_id(F.col("_metadata.file_path"), qualify(spark, root)))
+    footers = scan_footers(data_files(list_objects(spark, root))).checkpoint(eager=True)
+    schema = widened_schema(footers, STUDY_TYPES)
+    # Spark lists the data files itself; folders and files that start with "_" are not read.
+    files = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.parquet")
+    df = files.parquet(root)
+    df = df.withColumn("study_id", raw_study_id(unescaped(F.col("_metadata.file_path")), qualify(spark, root)))
     return validate_studies(df)

@@ -54,6 +54,22 @@ def read_studies(spark: SparkSession, paths: str | Sequence[str], root: str | No
     return validate_studies(df)
 
 
+def read_study_folders(spark: SparkSession, root: str, ids: Sequence[str]) -> DataFrame:
+    """Rows of the given studies from their datasets ``<root>/<id>.parquet/``; no other folder is opened.
+
+    Each folder may have a schema of its own: narrower numbers are widened,
+    columns that a folder lacks are NULL, and extra ones are left out. The
+    study is named by its folder, whatever ``study_id`` the files hold.
+    """
+    if not ids:
+        return spark.createDataFrame([], ddl(STUDY_TYPES, list(STUDY_TYPES)))
+    stored = [name for name in STUDY_TYPES if name != "study_id"]
+    folders = [f"{with_slash(root)}{study_id}.parquet" for study_id in ids]
+    df = spark.read.schema(ddl(STUDY_TYPES, stored)).parquet(*folders)
+    sid = raw_study_id(unescaped(F.col("_metadata.file_path")), qualify(spark, root))
+    return check_alleles(df.select(sid.alias("study_id"), *stored))
+
+
 def read_variant_index(spark: SparkSession, path: str) -> DataFrame:
     """Scan the variant index, checking its seven columns."""
     return conform(spark.read.parquet(path), INDEX_TYPES, "variant_index")

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["sumstats", "variant_index", "gene_index", "hm3_panel", "study_manifest",
-          "study_files", "export_files", "study_requests", "study_redeliveries"]
+          "study_files", "export_files", "study_requests", "study_redeliveries", "slim_export_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

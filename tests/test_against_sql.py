@@ -52,6 +52,7 @@ CASES = {
     "region_export": jobs.REGION_EXPORT_SQL,
     "slim_export": jobs.SLIM_EXPORT_SQL,
     "region_export_batch": jobs.REGION_EXPORT_BATCH_SQL,
+    "region_export_manifest": jobs.REGION_EXPORT_MANIFEST_SQL,
     "region_export_resume": jobs.REGION_EXPORT_RESUME_SQL,
     "region_export_overwrite_from": jobs.REGION_EXPORT_OVERWRITE_FROM_SQL,
     "slim_export_resume": jobs.SLIM_EXPORT_RESUME_SQL,

@@ -6,13 +6,14 @@ import os
 
 import pytest
 
-from gwasforge import analyses
+from gwasforge import analyses, jobs
 from tests.oracle import assert_same, duck, duck_rows
 
 CASES = {
     "cross_study_lookup": analyses.CROSS_STUDY_LOOKUP_SQL,
     "gene_association": analyses.GENE_ASSOCIATION_SQL,
     "ld_score_input": analyses.LD_SCORE_INPUT_SQL,
+    "study_quality_report": analyses.STUDY_QUALITY_REPORT_SQL,
     "apply_redeliveries": analyses.APPLY_REDELIVERIES_SQL,
 }
 
@@ -37,6 +38,28 @@ def test_meta_analysis(spark, data_dir, scale):
         assert row["pval"] == pytest.approx(math.erfc(abs(row["beta"] / row["se"]) / math.sqrt(2)))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lead_variants(spark, data_dir, scale):
+    tables = os.path.join(data_dir, scale)
+    con = duck(tables)
+    found = {(r.study_id, r.snpid): r.asDict() for r in analyses.lead_variants(spark, tables).collect()}
+    for row in duck_rows(con, analyses.UNCONTESTED_LEADS_SQL)[0]:
+        own = found[row["study_id"], row["snpid"]]
+        assert {name: own[name] for name in row} == row
+    # One at a time, as the definition has it.
+    hits = duck_rows(con, f"""WITH {jobs._KEYED} SELECT study_id, chrom, pos, snpid, min(pval) AS pval
+                              FROM keyed WHERE pval <= 5e-8 GROUP BY ALL""")[0]
+    hits.sort(key=lambda r: (r["pval"], r["pos"], r["snpid"]))
+    expected = {}
+    while hits:
+        lead = hits[0]
+        near = [r for r in hits if (r["study_id"], r["chrom"]) == (lead["study_id"], lead["chrom"])
+                and abs(r["pos"] - lead["pos"]) <= 500_000]
+        expected[lead["study_id"], lead["snpid"]] = len(near)
+        hits = [r for r in hits if r not in near]
+    assert {key: r["n_hits"] for key, r in found.items()} == expected
+
+
 def test_ld_score_files_have_a_header(spark, data_dir, tmp_path):
     rows = analyses.ld_score_input(spark, os.path.join(data_dir, "sf0.01"), str(tmp_path / "out")).count()
     files = [open(path).read().splitlines() for path in glob.glob(f"{tmp_path}/out/study_id=*/part-*")]
