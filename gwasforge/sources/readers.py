@@ -9,6 +9,7 @@ nothing is trimmed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,7 +221,8 @@ def read_export(spark: SparkSession, root: str, columns: Sequence[str] = REGION_
 
     An empty field is NULL and a field written as ``""`` is the empty string,
     so text written by the exports round-trips to the same rows. Folders may
-    be ``<id>/`` or ``study_id=<id>/``; ids stay text.
+    be ``<id>/`` or ``study_id=<id>/``; ids stay text. Only committed output is
+    read, and of a study with both folders the one committed last.
     """
     lines = read_lines(spark, root).where(F.col("file").contains("/part-"))
     if header:
@@ -228,13 +230,41 @@ def read_export(spark: SparkSession, root: str, columns: Sequence[str] = REGION_
     return parse_lines(lines.select("study_id", "line"), columns, sep)
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folder of each study under ``root`` that holds its latest committed export.
+
+    A folder is committed once it has a ``_SUCCESS`` marker. An export that
+    replaces ``<id>/`` by ``study_id=<id>/`` leaves the old folder in place; it
+    is passed over here. One marker per study is listed. A root without such
+    markers but with one of its own was committed as a whole.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path, whole = hadoop_path(with_slash(root) + "*/_SUCCESS"), hadoop_path(with_slash(root) + "_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    markers = fs.globStatus(path) or []
+    if not len(markers):
+        return [with_slash(root)] if fs.exists(whole) else []
+    latest: dict[str, tuple[int, bool, str]] = {}
+    for marker in markers:
+        folder = marker.getPath().getParent()
+        name = folder.getName()
+        keyed = name.startswith("study_id=")
+        study = unquote(name.removeprefix("study_id=")) if keyed else name
+        found = (marker.getModificationTime(), keyed, folder.toString())
+        latest[study] = max(found, latest.get(study, found))
+    return sorted(folder for _, _, folder in latest.values())
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Exported files as raw lines: ``study_id, file, line``, unchanged.
+    """Lines of the committed exports under ``root``: ``study_id, file, line``, unchanged.
 
     Reading text keeps blank lines and distinguishes ``""`` from an empty
     field, which a CSV reader would blur.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(with_slash(root))
+    folders = committed_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], "study_id string, file string, line string")
+    df = spark.read.option("recursiveFileLookup", "true").text(folders)
     path = F.col("_metadata.file_path")
     folder = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
     folder = unescaped(folder)

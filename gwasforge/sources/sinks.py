@@ -86,8 +86,9 @@ def write_studies(
     ``overwrite``: only the requested studies' folders are replaced). ``nonempty``
     names the studies that have rows in ``df``; every other requested study
     is written as an empty result (in "replace" mode that also clears an
-    earlier run's files). Without it, a study counts as written when its
-    folder exists after the write. Returns the committed study ids.
+    earlier run's files). Without it, they are looked up in ``df``. An earlier
+    ``<id>/`` folder is left as it is; readers take the folder committed last.
+    Returns the committed study ids.
     """
     spark = df.sparkSession
     root = with_slash(root)
@@ -106,7 +107,9 @@ def write_studies(
     else:
         writer = writer.mode("append")
     writer.csv(root)
-    written = set(nonempty) if nonempty is not None else set(written_studies(spark, root, requested))
+    if nonempty is None:
+        nonempty = (r.study_id for r in df.select("study_id").distinct().collect())
+    written = set(nonempty)
     empty_schema = df.drop("study_id").schema
     def commit(sid: str) -> None:
         folder = study_folder(root, sid)
@@ -140,10 +143,14 @@ def clustered(df: DataFrame) -> DataFrame:
 
 
 def written_studies(spark: SparkSession, root: str, studies: Iterable[str]) -> list[str]:
-    """Which of ``studies`` have a folder under ``root`` (checked concurrently)."""
+    """Which of ``studies`` have a folder under ``root``, in either layout (checked concurrently)."""
     studies = list(studies)
+
+    def exists(study_id: str) -> bool:
+        return path_exists(spark, study_folder(root, study_id)) or path_exists(spark, f"{with_slash(root)}{study_id}")
+
     with ThreadPoolExecutor(max_workers=FS_THREADS) as pool:
-        found = list(pool.map(lambda s: path_exists(spark, study_folder(root, s)), studies))
+        found = list(pool.map(exists, studies))
     return [s for s, ok in zip(studies, found) if ok]
 
 

@@ -88,6 +88,38 @@ def test_resume_skips_committed_and_second_run_does_nothing(spark, inputs, scrat
     assert sorted((r.study_id, r["count"]) for r in recorded) == [("S2", 1), ("S3", 1), ("S4", 1)]
 
 
+def test_replaced_plain_folders_are_not_read(spark, inputs, scratch_dir):
+    """Earlier output in ``<id>/`` folders, half-written and committed; its one line is made up for the test."""
+    root = os.path.join(scratch_dir, "out")
+    old = "rs0,1,1,A,G,,,,,,,,\n"
+    for sid, committed in (("S1", False), ("S2", True), ("S9", True), ("S8", False)):
+        os.makedirs(f"{root}/{sid}")
+        open(f"{root}/{sid}/part-0.csv", "w").write(old)
+        if committed:
+            open(f"{root}/{sid}/_SUCCESS", "w").close()
+            os.utime(f"{root}/{sid}/_SUCCESS", (1, 1))
+    cat = raw_catalog(spark, ["S1", "S2"])
+    with pytest.raises(FileExistsError):
+        batch.run_batch(inputs[0], cat, pipeline(inputs), root)
+    batch.run_batch(inputs[0], cat, pipeline(inputs), root, mode="replace")
+    rows = readers.read_export(spark, root).groupBy("study_id").count().collect()
+    # S9 is another committed study and stays; S8 never committed.
+    assert {r.study_id: r["count"] for r in rows} == {"S1": 8, "S2": 2, "S9": 1}
+
+
+def test_finished_studies_are_not_opened(spark, inputs, scratch_dir):
+    """The folder of a finished study holds a damaged file made up for the test."""
+    raw = f"{scratch_dir}/raw"
+    for sid in ("S1", "S2"):
+        inputs[0].where(F.col("study_id") == sid).drop("study_id").write.parquet(f"{raw}/{sid}.parquet")
+    os.makedirs(f"{raw}/S3.parquet")
+    open(f"{raw}/S3.parquet/part-0.parquet", "w").write("damaged")
+    out = batch.export_until_done(
+        lambda ids: readers.read_study_folders(spark, raw, ids), raw_catalog(spark, ["S1", "S2", "S3"]), pipeline(inputs),
+        f"{scratch_dir}/out", f"{scratch_dir}/done", listing(spark, [f"{EXP}S3/_SUCCESS"]), EXP, round_size=1)
+    assert sorted((r.study_id, r.n_rows, r["round"]) for r in out.collect()) == [("S1", 8, 1), ("S2", 2, 2)]
+
+
 def test_rounds_until_done(spark, inputs, scratch_dir):
     studies = inputs[0]
     cat = raw_catalog(spark, ["S1", "S2", "S3", "S4"])
