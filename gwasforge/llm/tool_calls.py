@@ -2,12 +2,12 @@
 
 Calls and results are linked by identifier, put into an order in which every
 call follows the calls whose results it uses, checked against the schemas of
-the tools, and written as canonical JSON.
+the tools, and written as canonical JSON. Plain messages stand beside them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasforge.llm.storage import stored
@@ -58,31 +58,58 @@ def argument_errors(arguments: Column, types: Column, required: Column) -> Colum
     return F.when(given.isNull(), F.array(F.lit("not an object"))).otherwise(F.concat(missing, unknown, wrong))
 
 
-def tool_records(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``conv_id, step, turn, call_id, errors, record`` for every call.
+def repeats(*order: str) -> Column:
+    """Whether a row comes after another with the same identifier in its conversation."""
+    return F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*order)) > 1
+
+
+def tool_records(calls: DataFrame, results: DataFrame, schemas: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """``conv_id, step, turn, call_id, errors, record`` for every call, every result without a call and every message.
 
     ``calls`` has ``conv_id, turn, call_id, tool, arguments`` (JSON), ``results``
-    has ``conv_id, turn, call_id, content``, and ``schemas`` one row per
-    parameter: ``tool, name, type, required``. Of calls or results that repeat
-    an identifier in a conversation, the first counts; calls and results without
-    identifier are left out. ``record`` has sorted keys and no white space. Read
-    in the order of ``step``, ``turn`` and ``call_id``, each call follows those it
-    uses; ``step`` is NULL, with an error, for calls in a circle.
+    has ``conv_id, turn, call_id, content``, ``schemas`` one row per parameter:
+    ``tool, name, type, required``, and ``messages`` has ``conv_id, turn, role,
+    content``. Of calls or results that repeat an identifier in a conversation,
+    the first are linked. The others, those without identifier or conversation,
+    and results of unknown calls have records of their own, with an error.
+    ``record`` has sorted keys and no white space. Read in the order of ``step``,
+    ``turn`` and ``call_id``, each linked call follows those it uses; ``step`` is
+    NULL, with an error, for calls in a circle, and for all that is not linked.
     """
     ids = ["conv_id", "call_id"]
-    first = calls.where("call_id is not null and conv_id is not null").groupBy(*ids).agg(F.min(F.struct("turn", "tool", "arguments")).alias("call"))
-    unique = stored(first.select(*ids, "call.*"), "tool-calls")
-    answers = results.where("call_id is not null").groupBy(*ids).agg(F.min(F.struct("turn", "content")).alias("answer"))
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    calls = calls.select(*ids, "turn", "tool", "arguments", F.lit(True).alias("called"))
+    results = results.select(*ids, F.struct("turn", "content").alias("answer"))
+    named = stored(calls.where(known).withColumn("repeated", repeats("turn", "tool", "arguments")), "tool-calls")
+    unique = named.where("not repeated")
+    answers = results.where(known).withColumn("repeated", repeats("answer"))
+    # Repeated results meet no call, as all calls here are the first of their identifier.
+    linked = unique.join(call_steps(unique), ids, "left").join(answers, [*ids, "repeated"], "full_outer")
+    rows = linked.unionByName(named.where("repeated"), allowMissingColumns=True)
+    for unnamed in (calls.where(~known), results.where(~known)):
+        rows = rows.unionByName(unnamed, allowMissingColumns=True)
+    rows = rows.withColumns({"role": F.lit(None).cast("string"), "content": F.lit(None).cast("string"), "message": F.lit(False)})
+    if messages is not None:
+        said = messages.select("conv_id", "turn", "role", "content", F.lit(True).alias("message"))
+        rows = rows.unionByName(said, allowMissingColumns=True)
+
     tools = schemas.groupBy("tool").agg(
         F.map_from_entries(F.collect_set(F.struct("name", "type"))).alias("types"),
         F.collect_set(F.when(F.col("required"), F.col("name"))).alias("needed"),
     )
-    linked = unique.join(answers.hint("shuffle_hash"), ids, "left").join(call_steps(unique), ids, "left").join(tools, "tool", "left")
-    parsed = linked.withColumn("parsed", F.try_parse_json("arguments"))
-    errors = F.concat(
-        F.when(F.col("types").isNull(), F.array(F.lit("unknown tool"))).otherwise(argument_errors(F.col("parsed"), F.col("types"), F.col("needed"))),
-        F.when(F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("answer").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
+    parsed = rows.join(F.broadcast(tools), "tool", "left").withColumn("parsed", F.try_parse_json("arguments"))
+    called, none = F.col("called").isNotNull(), F.array().cast("array<string>")
+    in_arguments = F.when(F.col("types").isNull(), F.array(F.lit("unknown tool"))).otherwise(
+        argument_errors(F.col("parsed"), F.col("types"), F.col("needed"))
     )
-    record = F.to_json(F.struct(F.col("parsed").alias("arguments"), "call_id", F.col("answer")["content"].alias("result"), "tool"))
-    return parsed.select("conv_id", "step", "turn", "call_id", F.array_sort(errors).alias("errors"), record.alias("record"))
+    in_links = F.array_compact(F.array(
+        F.when(F.col("repeated").isNull(), F.lit("no identifier")).when(F.col("repeated"), F.lit("repeated identifier"))
+        .when(~called, F.lit("no call")).when(F.col("step").isNull(), F.lit("circular")),
+        F.when(called & F.col("answer").isNull(), F.lit("no result")),
+    ))
+    errors = F.when(F.col("message"), none).otherwise(F.concat(F.when(called, in_arguments).otherwise(none), in_links))
+    record = F.to_json(F.struct(
+        F.col("parsed").alias("arguments"), "call_id", "content", F.col("answer")["content"].alias("result"), "role", "tool"
+    ))
+    turn = F.when(called | F.col("message"), F.col("turn")).otherwise(F.col("answer")["turn"])
+    return parsed.select("conv_id", "step", turn.alias("turn"), "call_id", F.array_sort(errors).alias("errors"), record.alias("record"))

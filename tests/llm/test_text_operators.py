@@ -164,6 +164,26 @@ def test_tool_calls_follow_what_they_use(spark):
     assert rows["a"]["errors"] == ["unknown n"]
 
 
+def test_every_call_result_and_message_has_a_record(spark):
+    # The chat is made up for the test.
+    calls = [(1, 1, "a", "find", "{}"), (1, 2, "a", "find", '{"q":"again"}'), (1, 3, None, "find", '{"q":"x"}'), (None, 4, "a", "find", '{"q":"y"}')]
+    results = [(1, 5, "a", "first"), (1, 6, "a", "second"), (1, 7, "b", "unknown"), (1, 8, None, "none"), (None, 9, "a", "lost")]
+    messages = [(1, 0, "system", "Be brief."), (None, None, None, "said")]
+    schemas = spark.createDataFrame([("find", "q", "string", False)], "tool string, name string, type string, required boolean")
+    rows = tool_calls.tool_records(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), schemas,
+        spark.createDataFrame(messages, "conv_id long, turn long, role string, content string"),
+    ).collect()
+    found = {r["turn"]: (r["conv_id"], r["errors"], r["record"]) for r in rows}
+    assert len(rows) == len(found) == 10
+    assert found[1] == (1, [], '{"arguments":{},"call_id":"a","result":"first","tool":"find"}')
+    assert found[2][1] == ["no result", "repeated identifier"] and found[3][1] == found[4][1] == ["no identifier", "no result"]
+    assert found[6] == (1, ["repeated identifier"], '{"call_id":"a","result":"second"}')
+    assert [found[turn][1] for turn in (7, 8, 9)] == [["no call"], ["no identifier"], ["no identifier"]]
+    assert found[0] == (1, [], '{"content":"Be brief.","role":"system"}') and found[None] == (None, [], '{"content":"said"}')
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (mixing.words_taken(none), sharding.assign_shards(none), secret_scan.secret_report(none),
