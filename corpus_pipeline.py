@@ -1,8 +1,8 @@
 """Prepare a text corpus for training: filter, deduplicate, decontaminate, mix and shard.
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_dir)``
-and works on all documents that the step before it kept; all but the last
-return the columns of ``documents``. Labels and benchmark items come from the
+and works on all documents that the step before it kept. The result has whole
+documents, with the shard and slot of each. Labels and benchmark items come from the
 table folder.
 """
 
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Assign each document of the mix to a shard and a slot in it."""
-    return sharding.assign_shards(docs)
+    """Deal the documents of the mix, whole, to shards and number them there."""
+    return sharding.sharded_documents(docs)
 
 
 STAGES = [

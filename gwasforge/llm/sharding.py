@@ -3,14 +3,15 @@
 Records are put in the order of a hash of their text. A sample of keys, drawn
 by size, gives the quantiles that cut this order into ranges. Texts repeated so
 often that they outweigh a range are found exactly and placed first, whole if
-they fit into a shard and else divided; all other ranges then fill the room
-that is left, in key order.
+they fit into a shard and else divided; all other texts then fill the room that is
+left, in key order. The documents then move to their shards, whole.
 """
 
 from __future__ import annotations
 
 import heapq
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,17 +31,17 @@ SAMPLES_PER_RANGE = 16
 LARGE_GROUP = 1 / 100
 
 
-def record_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, text_crc32, key, tie``: bytes with overhead and the ordering keys.
+def text_size(text: str = "text") -> Column:
+    """Bytes of a record with its overhead; a NULL text has none of its own."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + RECORD_OVERHEAD).cast("long")
 
-    A NULL text has no bytes; its checksum is that of the empty text.
-    """
-    text = F.coalesce("text", F.lit(""))
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``row, size, key, tie``: each document as a struct, with its bytes and the ordering keys."""
     return docs.select(
-        "doc_id",
-        (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("key"),
+        F.struct(*docs.columns).alias("row"),
+        text_size().alias("size"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
         F.xxhash64("doc_id").alias("tie"),
     )
 
@@ -105,42 +106,71 @@ def place_large_groups(
     return placed, [load for load, _ in sorted(loads, key=lambda entry: entry[1])]
 
 
-def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
-    """``doc_id, size, text_crc32, law, shard, slot, grown_shard`` for every document.
+def shard_plan(sizes: DataFrame, n_shards: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``shard, piece`` to rows with ``key`` and ``tie``.
 
-    Shards have near equal bytes (law ``bytes``), equal texts share a shard
-    unless they outweigh one, and ``slot`` numbers the records of a shard from 0.
-    ``grown_shard`` is NULL: another shard count deals the records anew.
+    ``sizes`` is a stored table of ``size, key, tie`` of all documents. A piece
+    is a part of a shard that one task can sort; pieces follow each other in a shard.
     """
-    sizes = stored(record_sizes(docs), "shard-sizes")
     n_rows, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     capacity = total / n_shards
     splitters = sampled_splitters(sizes, total, max(n_shards * RANGES_PER_SHARD, n_rows // ROWS_PER_RANGE))
 
     # No more than n_shards / LARGE_GROUP texts can have this size.
     by_text = sizes.groupBy("key").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("copies"))
-    large = [tuple(row) for row in by_text.where(F.col("bytes") > capacity * LARGE_GROUP).collect()]
+    texts = stored(by_text.withColumn("range", range_of(F.col("key"), splitters)), "shard-texts")
+    is_large = F.col("bytes") > capacity * LARGE_GROUP
+    large = [tuple(row) for row in texts.where(is_large).select("key", "bytes", "copies").collect()]
     placed, held = place_large_groups(large, capacity, n_shards)
     parts = sizes.sparkSession.createDataFrame(placed, "key long, part int, parts int, placed int")
 
-    # The other records fill what room is left, in key order: shard by shard up to these bytes.
+    # The other texts fill what room is left, in key order: shard by shard up to these bytes.
     room = [max(0.0, capacity - load) for load in held]
     scale = (total - sum(size for _, size, _ in large)) / max(1.0, sum(room))
     ends = [scale * end for end in itertools.accumulate(room[:-1])]
+    filling = with_offsets(texts.where(~is_large), [], "range", ["key"], {"before": F.col("bytes")})
+    filled = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("before"))) if ends else F.lit(0)
+    starts = sorted((row["start"], row["shard"]) for row in filling.groupBy(filled.alias("shard")).agg(F.min("key").alias("start")).collect())
+    shards = F.array(*(F.lit(shard) for _, shard in starts or [(0, 0)]))
+
+    def located(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(F.broadcast(parts.select("key", "parts").distinct()), "key", "left")
+            .withColumn("part", F.coalesce(F.pmod("tie", F.col("parts")), F.lit(0)).cast("int"))
+            .join(F.broadcast(parts.drop("parts")), ["key", "part"], "left")
+            .withColumn("shard", F.coalesce("placed", F.get(shards, range_of(F.col("key"), [key for key, _ in starts[1:]]))))
+            .withColumn("piece", range_of(F.col("key"), splitters) * F.lit(1 << 20).cast("long") + F.col("part"))
+            .drop("part", "parts", "placed")
+        )
+
+    return located
+
+
+def sharded_documents(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
+    """All columns of ``docs`` with ``shard, slot``, range-partitioned by shard and in the order of the slots.
+
+    Shards have near equal bytes, equal texts share a shard unless they outweigh
+    one, and ``slot`` numbers the documents of a shard from 0. The shards are
+    planned on keys and sizes alone, so each document moves once.
+    """
+    sizes = stored(keyed(docs).drop("row"), "shard-sizes")
+    located = shard_plan(sizes, n_shards)
+    counts = stored(located(sizes).groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("rows")), "shard-pieces")
+    earlier = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "piece", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    rows = located(keyed(docs)).join(F.broadcast(starts), ["shard", "piece"]).repartitionByRange("shard", "piece")
+    inside = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key", "tie"))
+    return rows.select("row", "shard", (F.col("start") + inside - 1).alias("slot")).select("row.*", "shard", "slot")
 
-    rows = (
-        sizes.join(F.broadcast(parts.select("key", "parts").distinct()), "key", "left")
-        .withColumn("part", F.coalesce(F.pmod("tie", F.col("parts")), F.lit(0)).cast("int"))
-        .join(F.broadcast(parts.drop("parts")), ["key", "part"], "left")
-        .withColumn("piece", range_of(F.col("key"), splitters) * F.lit(1 << 20).cast("long") + F.col("part"))
-    )
-    filling = F.when(F.col("placed").isNull(), F.col("size")).otherwise(F.lit(0))
-    rows = with_offsets(stored(rows, "shard-ranges"), [], "piece", ["key", "tie", "size"], {"before": filling})
-    text_start = F.min("before").over(Window.partitionBy("piece", "key"))
-    filled = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("text_start"))) if ends else F.lit(0)
-    rows = rows.withColumn("text_start", text_start).withColumn("shard", F.coalesce("placed", filled).cast("int"))
-    numbered = with_offsets(stored(rows, "shard-rows"), ["shard"], "piece", ["key", "tie", "size"], {"slot": F.lit(1)})
-    return numbered.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+
+def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
+    """``doc_id, size, text_crc32, law, shard, slot, grown_shard`` for every document, whose shards are stored whole.
+
+    The law is ``bytes``: shards have near equal bytes. ``text_crc32`` of a NULL
+    text is that of the empty one. ``grown_shard`` is NULL: another shard count
+    deals the documents anew.
+    """
+    return stored(sharded_documents(docs, n_shards), "shards").select(
+        "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

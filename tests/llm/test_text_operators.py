@@ -58,6 +58,18 @@ def test_shards_are_even_and_numbered(docs):
     assert all(r["text_crc32"] == zlib.crc32(texts[r["doc_id"]].encode()) for r in rows)
 
 
+def test_shards_hold_whole_documents_in_order(docs):
+    sharded = sharding.sharded_documents(docs, 4)
+    rows = sharded.collect()
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(tuple(r)[:-2] for r in rows) == Counter(map(tuple, docs.collect()))
+    assert [(r["shard"], r["slot"]) for r in rows] == sorted((r["shard"], r["slot"]) for r in rows)
+    of_text = {}
+    for r in rows:
+        of_text.setdefault(r["text"], set()).add(r["shard"])
+    assert all(len(shards) == 1 for shards in of_text.values())
+
+
 def test_secrets_match_a_plain_scan(spark):
     # Credentials are made up for the test.
     texts = ['é😀 PASSWORD = "Abc/def+g=" AKIA' + "B" * 16, "token=api_key: abcdefghi", None, "", "x" + "0af" * 12 + "g secret:12345678"]
