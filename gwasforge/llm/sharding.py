@@ -1,10 +1,11 @@
 """Deal documents to shards of near equal bytes, with equal texts together.
 
 Records are put in the order of a hash of their text. A sample of keys, drawn
-by size, gives the quantiles that cut this order into ranges. Texts repeated so
-often that they outweigh a range are found exactly and placed first, whole if
-they fit into a shard and else divided; all other texts then fill the room that is
-left, in key order. The documents then move to their shards, whole.
+by size, gives the quantiles that cut this order into ranges, and those with too
+many rows are subdivided. Texts repeated so often that they outweigh a range are
+found exactly and placed first, whole if they fit into a shard and else divided;
+all other texts then fill the room that is left, in key order. The documents
+then move to their shards, whole.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ RANGES_PER_SHARD = 16
 ROWS_PER_RANGE = 500_000
 # Keys sampled per range to place its boundaries.
 SAMPLES_PER_RANGE = 16
-# A repeated text is placed by itself when it has more than this part of a shard's bytes.
+# A repeated text is placed by itself when it has more than this part of a shard's bytes, or more rows than a range.
 LARGE_GROUP = 1 / 100
 
 
@@ -116,10 +117,10 @@ def shard_plan(sizes: DataFrame, n_shards: int) -> Callable[[DataFrame], DataFra
     capacity = total / n_shards
     splitters = sampled_splitters(sizes, total, max(n_shards * RANGES_PER_SHARD, n_rows // ROWS_PER_RANGE))
 
-    # No more than n_shards / LARGE_GROUP texts can have this size.
+    # No more than n_shards / LARGE_GROUP texts can have this size, and n_rows / ROWS_PER_RANGE so many copies.
     by_text = sizes.groupBy("key").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("copies"))
     texts = stored(by_text.withColumn("range", range_of(F.col("key"), splitters)), "shard-texts")
-    is_large = F.col("bytes") > capacity * LARGE_GROUP
+    is_large = (F.col("bytes") > capacity * LARGE_GROUP) | (F.col("copies") > ROWS_PER_RANGE)
     large = [tuple(row) for row in texts.where(is_large).select("key", "bytes", "copies").collect()]
     placed, held = place_large_groups(large, capacity, n_shards)
     parts = sizes.sparkSession.createDataFrame(placed, "key long, part int, parts int, placed int")
@@ -128,9 +129,13 @@ def shard_plan(sizes: DataFrame, n_shards: int) -> Callable[[DataFrame], DataFra
     room = [max(0.0, capacity - load) for load in held]
     scale = (total - sum(size for _, size, _ in large)) / max(1.0, sum(room))
     ends = [scale * end for end in itertools.accumulate(room[:-1])]
-    filling = with_offsets(texts.where(~is_large), [], "range", ["key"], {"before": F.col("bytes")})
+    filling = with_offsets(texts.where(~is_large), [], "range", ["key"], {"before": F.col("bytes"), "rows": F.col("copies")})
     filled = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("before"))) if ends else F.lit(0)
-    starts = sorted((row["start"], row["shard"]) for row in filling.groupBy(filled.alias("shard")).agg(F.min("key").alias("start")).collect())
+    # Ranges with too many rows are subdivided: a cut follows wherever another ROWS_PER_RANGE rows are full.
+    full = F.floor(F.col("rows") / ROWS_PER_RANGE).alias("full")
+    cuts = sorted((row["start"], row["shard"]) for row in filling.groupBy(filled.alias("shard"), full).agg(F.min("key").alias("start")).collect())
+    splitters = sorted({*splitters, *(key for key, _ in cuts)})
+    starts = [next(group) for _, group in itertools.groupby(cuts, key=lambda cut: cut[1])]
     shards = F.array(*(F.lit(shard) for _, shard in starts or [(0, 0)]))
 
     def located(rows: DataFrame) -> DataFrame:

@@ -70,6 +70,16 @@ def test_shards_hold_whole_documents_in_order(docs):
     assert all(len(shards) == 1 for shards in of_text.values())
 
 
+def test_no_piece_of_a_shard_has_too_many_rows(spark, monkeypatch):
+    # A third of the texts are empty, a third short, and the others have nearly all bytes.
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", 50)
+    rows = [(i, ["", f"s{i % 99}", f"{i} " * 3000][i % 3]) for i in range(1500)]
+    sizes = sharding.keyed(spark.createDataFrame(rows, "doc_id long, text string")).drop("row").cache()
+    pieces = sharding.shard_plan(sizes, 2)(sizes).groupBy("shard", "piece").count().collect()
+    assert sum(r["count"] for r in pieces) == 1500
+    assert max(r["count"] for r in pieces) < 100
+
+
 def test_secrets_match_a_plain_scan(spark):
     # Credentials are made up for the test.
     texts = ['é😀 PASSWORD = "Abc/def+g=" AKIA' + "B" * 16, "token=api_key: abcdefghi", None, "", "x" + "0af" * 12 + "g secret:12345678"]
