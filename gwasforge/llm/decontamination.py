@@ -52,8 +52,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float =
     and empty texts hold nothing, and items under five words are not looked for.
     ``key`` hashes doc_id and text; rows that repeat both have one row.
     """
+    # Structs, so that items without an item_id are kept.
     named = item_shingles(benchmark).withColumn("item", F.xxhash64("shingles"))
-    items = stored(named.groupBy("item").agg(F.first("shingles").alias("shingles"), F.collect_set("item_id").alias("item_ids")), "benchmark-items")
+    items = stored(named.groupBy("item").agg(F.first("shingles").alias("shingles"), F.collect_set(F.struct("item_id")).alias("named")), "benchmark-items")
     sought = stored(signatures(items, min_containment), "benchmark-signatures")
 
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
@@ -70,11 +71,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float =
     hashes = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS), lambda i: shingle_at("words", i))
     held = found.select("doc_id", "key", F.array_distinct(hashes).alias("held"))
     checked = held.join(candidates, "key").join(items, "item").select(
-        "doc_id", "key", "item_ids",
+        "doc_id", "key", "named",
         (F.size(F.array_intersect("shingles", "held")) / F.size("shingles")).alias("containment"),
     )
     return checked.where(F.col("containment") >= min_containment).select(
-        "doc_id", "key", F.explode("item_ids").alias("item_id"), "containment"
+        "doc_id", "key", F.inline("named"), "containment"
     )
 
 

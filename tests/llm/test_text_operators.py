@@ -101,6 +101,9 @@ def test_benchmark_items_are_found_in_long_texts(spark, docs):
     found = decontamination.contaminated(docs, items).collect()
     assert {r["item_id"] for r in found} == {1, 4} and {r["containment"] for r in found} == {1.0}
     assert decontamination.clean_documents(docs, items).count() == docs.count() - 2
+    unnamed = spark.createDataFrame([(None, item)], "item_id long, text string")
+    assert [r["item_id"] for r in decontamination.contaminated(docs, unnamed).collect()] == [None]
+    assert decontamination.clean_documents(docs, unnamed).count() == docs.count() - 2
 
 
 def test_near_duplicates_match_brute_force(docs):
