@@ -99,6 +99,9 @@ def document_units(docs: DataFrame) -> DataFrame:
 def mix(units: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix: one row per unit and pass over its source, with its slot and the words taken.
 
+    Read in the order of ``slot`` and ``position``, the mix changes between sources as scheduled.
+    ``position`` counts the words that the mix takes of the source before the unit.
+
     ``units`` is a stored table of ``document_units``. Units without words, and
     those that the mix does not reach, have one row with a NULL slot and no
     words. The last document of a source may be taken in part, so each source
@@ -126,38 +129,44 @@ def mix(units: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     passes = passes.withColumn("words", words).where("words > 0 or pass = 0")
     turn = F.when(F.col("words") > 0, F.floor(F.col("position") * F.col("turns") / F.greatest(quota, F.lit(1))))
     return passes.withColumn("turn", turn).join(slots, ["source_no", "turn"], "left").select(
-        "doc_id", "source", "shuffle_key", "size", "rows", "source_size", "target", "pass", "slot", "words"
+        "doc_id", "source", "shuffle_key", "size", "rows", "source_size", "target", "pass", "slot", "position", "words"
     )
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
     """One row per document: its words, those of its source, the source's target and the words the mix takes of it.
 
-    NULL and empty texts have no words. Equal rows share what is taken of them evenly.
+    ``places`` has the slot and position of each time that the document comes in
+    the mix, in order. NULL and empty texts have no words. Equal rows share what is taken of them evenly.
     """
     taken = (
         mix(stored(document_units(docs), "mix-units"))
         .groupBy("doc_id", "source", "shuffle_key", "size", "rows", "source_size", "target")
-        .agg(F.sum("words").alias("words"))
+        .agg(
+            F.sum("words").alias("words"),
+            F.array_sort(F.collect_list(F.when(F.col("words") > 0, F.struct("slot", "position")))).alias("places"),
+        )
     )
     row = F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row")
     return taken.select("*", row).select(
         "doc_id", "source", "size", "source_size", "target",
         (F.floor(F.col("words") / F.col("rows")) + (F.col("row") <= F.col("words") % F.col("rows")).cast("long")).alias("taken"),
+        "places",
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, whole: each as often as a pass over its source reaches its first half.
 
-    Columns are those of ``docs``. Documents without words are not part of a mix.
+    Columns are those of ``docs``, with ``mix_slot`` and ``mix_position``, whose order is
+    that of the mix. Documents without words are not part of a mix.
     """
-    repeats = (
+    places = (
         mix(stored(document_units(docs), "mix-units"))
         .where(F.col("words") * 2 > F.col("size") * F.col("rows"))
-        .groupBy("shuffle_key")
-        .agg(F.count(F.lit(1)).cast("int").alias("_repeats"))
+        .groupBy(F.col("shuffle_key").alias("_key"))
+        .agg(F.collect_list(F.struct(F.col("slot").alias("mix_slot"), F.col("position").alias("mix_position"))).alias("_places"))
     )
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text", "source"))
-    joined = keyed.join(stored(repeats, "mix-repeats").withColumnRenamed("shuffle_key", "_key"), "_key")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns)
+    joined = keyed.join(stored(places, "mix-places"), "_key")
+    return joined.withColumn("_place", F.explode("_places")).select(*docs.columns, "_place.*")

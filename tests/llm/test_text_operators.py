@@ -44,7 +44,20 @@ def test_mix_reaches_the_targets(docs):
         assert own[0]["target"] <= 3 * own[0]["source_size"] == 3 * sum(r["size"] for r in own)
     assert all(r["taken"] <= 3 * r["size"] for r in rows)
     assert sorted(map(str, rows)) == sorted(map(str, mixing.words_taken(docs.repartition(7)).collect()))
-    assert mixing.mixed_documents(docs).columns == docs.columns
+    assert mixing.mixed_documents(docs).columns == [*docs.columns, "mix_slot", "mix_position"]
+
+
+def test_mix_keeps_the_scheduled_order(spark):
+    rows = [(i, "w " * 20, "abc"[i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = sorted(mixing.mixed_documents(docs).collect(), key=lambda r: (r["mix_slot"], r["mix_position"]))
+    shares = Counter(r["source"] for r in mixed)
+    # Each quarter of the mix has the sources in the proportions of the whole.
+    for start in range(0, len(mixed), len(mixed) // 4)[:4]:
+        part = Counter(r["source"] for r in mixed[start : start + len(mixed) // 4])
+        assert all(abs(part[source] / part.total() - n / shares.total()) < 0.05 for source, n in shares.items())
+    places = {(r["doc_id"], *place) for r in mixing.words_taken(docs).collect() for place in r["places"]}
+    assert {(r["doc_id"], r["mix_slot"], r["mix_position"]) for r in mixed} <= places
 
 
 def test_shards_are_even_and_numbered(docs):
