@@ -13,6 +13,8 @@ from gwasforge.llm import (
     decontamination,
     jaccard_join,
     mixing,
+    phrases,
+    quality,
     secret_scan,
     sharding,
     toxicity,
@@ -69,3 +71,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, rule and verdict of each page's URL."""
     return url_rules.judge_urls(table(spark, tables_dir, "pages"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language, by how much of their parts' occurrences they hold."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, by a model learned from the labelled ones."""
+    return quality.quality_report(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
