@@ -1,10 +1,10 @@
 """Fingerprint a dataset by a tree of hashes, and check single rows against it.
 
 Every row is a leaf. The leaves of each source form a tree, and the roots of all
-sources form one more tree above them. At each level a node computes the places
-of its siblings and meets them in an equijoin; the node at slot zero of each run
-then emits the parent. A row can later be checked with the hashes of its
-siblings alone: they fold its leaf up to the root.
+sources form one more tree above them. At each level the node at slot zero of
+each run computes the places of its siblings, meets them in an equijoin and emits
+the parent. A row can later be checked with the hashes of its siblings alone:
+they fold its leaf up to the root.
 """
 
 from __future__ import annotations
@@ -34,30 +34,35 @@ def row_digest(values: Sequence[Column]) -> Column:
     return digest(*(F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts))
 
 
-def with_siblings(nodes: DataFrame) -> DataFrame:
-    """``tree, place, run`` for each node: the digests of its run, itself included, in order."""
-    start = F.col("place") - F.col("place") % FAN_OUT
-    asked = nodes.select("tree", F.col("place").alias("node"), F.explode(F.sequence(start, start + FAN_OUT - 1)).alias("place"))
+def runs_of(nodes: DataFrame) -> DataFrame:
+    """``tree, place, run``: the digests of each run of siblings, and the place of its parent.
+
+    The node at slot zero asks for the nodes at all slots of its run.
+    """
+    first = nodes.where(F.col("place") % FAN_OUT == 0)
+    asked = first.select("tree", upper("place").alias("parent"), F.explode(F.sequence("place", F.col("place") + FAN_OUT - 1)).alias("place"))
     met = asked.join(nodes.select("tree", "place", "digest"), ["tree", "place"])
     # A run has no more than FAN_OUT nodes.
     run = F.array_sort(F.collect_list(F.struct("place", "digest")))["digest"]
-    return met.groupBy("tree", F.col("node").alias("place")).agg(run.alias("run"))
+    return met.groupBy("tree", F.col("parent").alias("place")).agg(run.alias("run"))
+
+
+def upper(place: str) -> Column:
+    """Place of a node's parent."""
+    return F.floor(F.col(place) / FAN_OUT)
 
 
 def is_root() -> Column:
-    """Whether a node is the only one of its tree."""
+    """Whether a run is the only node of its tree, which has no parent."""
     return (F.col("place") == 0) & (F.size("run") == 1)
 
 
 def tree_levels(nodes: DataFrame) -> list[DataFrame]:
-    """The nodes of all trees with their runs, level by level, up to the last root."""
+    """The runs of all trees, level by level, up to the last root."""
     levels = []
     while not levels or not nodes.isEmpty():
-        level = stored(with_siblings(nodes), "merkle-level")
-        levels.append(level)
-        first = level.where((F.col("place") % FAN_OUT == 0) & ~is_root())
-        parents = first.select("tree", (F.col("place") / FAN_OUT).cast("long").alias("place"), digest(F.array_join("run", "")).alias("digest"))
-        nodes = stored(parents, "merkle-parents")
+        levels.append(stored(runs_of(nodes), "merkle-runs"))
+        nodes = levels[-1].where(~is_root()).select("tree", "place", digest(F.array_join("run", "")).alias("digest"))
     return levels
 
 
@@ -67,25 +72,35 @@ def tree_roots(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, roots)
 
 
-def with_steps(levels: list[DataFrame], above: DataFrame) -> DataFrame:
-    """``tree, place, steps, subroot`` of the lowest level: the siblings met on the way up, as text before and after the node.
+def climbed(nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """``nodes`` with ``subroot`` and ``steps``, the siblings met on the way up, as text before and after the node.
 
-    ``above`` has the ``steps`` and ``subroot`` that follow the root of each ``tree``.
+    ``runs`` has the same two columns for the way that follows each run.
     """
-    slot = (F.col("place") % FAN_OUT).cast("int")
+    slot = (F.col("child") % FAN_OUT).cast("int")
     step = F.struct(
         F.array_join(F.slice("run", F.lit(1), slot), "").alias("before"),
         F.array_join(F.slice("run", slot + 2, F.lit(FAN_OUT)), "").alias("after"),
     )
-    found = None
-    for depth, level in reversed(list(enumerate(levels))):
-        rows = level.where(is_root()).join(above, "tree").select("tree", "place", "steps", "subroot")
-        if found is not None:
-            parents = found.withColumnRenamed("place", "parent")
-            inner = level.where(~is_root()).withColumn("parent", (F.col("place") / FAN_OUT).cast("long")).join(parents, ["tree", "parent"])
-            rows = rows.unionByName(inner.select("tree", "place", F.concat(F.array(step), "steps").alias("steps"), "subroot"))
-        found = stored(rows, "merkle-steps") if depth else rows
-    return found
+    steps = F.when(is_root(), F.col("steps")).otherwise(F.concat(F.array(step), "steps"))
+    met = nodes.withColumnRenamed("place", "child").withColumn("place", upper("child")).join(runs, ["tree", "place"])
+    own = [F.col(name) for name in nodes.columns if name != "place"]
+    return met.select(*own, F.col("child").alias("place"), steps.alias("steps"), "subroot")
+
+
+def with_steps(nodes: DataFrame, levels: list[DataFrame], above: DataFrame) -> DataFrame:
+    """The leaves of all trees with their ``steps`` and ``subroot``.
+
+    ``above`` has the ``steps`` and ``subroot`` that follow the root of each ``tree``.
+    """
+    runs = None
+    for level in reversed(levels):
+        tops = level.where(is_root()).join(above, "tree")
+        if runs is not None:
+            inner = level.where(~is_root()).withColumnRenamed("run", "lower")
+            tops = tops.unionByName(climbed(inner, runs).withColumnRenamed("lower", "run"))
+        runs = stored(tops, "merkle-steps")
+    return climbed(nodes, runs)
 
 
 def fold(leaf: Column, steps: Column) -> Column:
@@ -124,11 +139,11 @@ def manifest(docs: DataFrame, received: dict[str, Column] | None = None) -> Data
     found = tree_roots(top).first()
     root = F.lit(found["digest"] if found else None).cast("string")
     end = docs.sparkSession.createDataFrame([("", [], "")], "tree string, steps array<struct<before: string, after: string>>, subroot string")
-    above = with_steps(top, end).select("place", "steps").join(sources, "place")
-    above = stored(above.select("tree", "steps", F.col("digest").alias("subroot")), "merkle-above")
+    above = with_steps(sources.select(F.lit("").alias("tree"), "place", F.col("tree").alias("source"), "digest"), top, end)
+    above = stored(above.select(F.col("source").alias("tree"), "steps", F.col("digest").alias("subroot")), "merkle-above")
 
     siblings = F.flatten(F.transform("steps", lambda step: F.array(step["before"], step["after"])))
-    rows = leaves.join(with_steps(levels, above), ["tree", "place"]).select(
+    rows = with_steps(leaves, levels, above).select(
         "doc_id",
         F.col("digest").alias("leaf"),
         "subroot",
