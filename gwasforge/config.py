@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Genome-wide significance: a row is a hit when pval <= this value.
 HIT_THRESHOLD = 5e-8
@@ -64,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def state_path(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """The folder of a restartable run: the same one for as long as its input files stay the same.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, so a later session finds it too.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(inputs)
+    version = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{version[0]}-{version[1] & (2**64 - 1):016x}"

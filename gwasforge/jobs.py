@@ -20,6 +20,7 @@ from gwasforge.operators import aggregates, annotate, filters, intervals
 from gwasforge.plans import batch, delivery, exports
 from gwasforge.schemas import GENE_TYPES, INDEX_COLUMNS, REGION_COLUMNS, SLIM_COLUMNS, STUDY_COLUMNS, conform
 from gwasforge.sources import catalog, readers, sinks
+from gwasforge.sources.lookups import Lookups, prepared_lookups
 
 # Roots named by the object listings: raw study datasets and region exports.
 RAW_ROOT = "gs://lab-sumstats-raw/raw/harmonised/"
@@ -521,14 +522,20 @@ LEFT JOIN (SELECT study_id, count(*) AS n FROM ({SLIM_EXPORT_SQL}) y GROUP BY st
 
 # ---- batch runs ------------------------------------------------------------
 
-def _region_pipeline(spark: SparkSession, tables_dir: str):
+def _region_pipeline(spark: SparkSession, tables_dir: str, lookups: str | None = None):
+    """The region export as a function of study rows; with ``lookups``, its index and panel are kept in that folder."""
     vi, g, p = variant_index(spark, tables_dir), genes(spark, tables_dir), panel(spark, tables_dir)
-    return lambda rows: exports.region_export(rows, vi, g, p)
 
+    def export(rows: DataFrame) -> DataFrame:
+        kept = prepared_lookups(lookups, vi, p) if lookups else Lookups(vi, p)
+        return exports.region_export(rows, kept.index, g, kept.panel)
 
-def _slim_pipeline(spark: SparkSession, tables_dir: str):
+    return export
+
+
+def _slim_pipeline(spark: SparkSession, tables_dir: str, lookups: str | None = None):
     vi = variant_index(spark, tables_dir)
-    return lambda rows: exports.slim_export(rows, vi)
+    return lambda rows: exports.slim_export(rows, prepared_lookups(lookups, vi).index if lookups else vi)
 
 
 def region_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -588,22 +595,45 @@ def region_export_from_folders(spark: SparkSession, tables_dir: str, raw_root: s
                            requested_studies(spark, tables_dir), _region_pipeline(spark, tables_dir), out_root).rows
 
 
+def _inputs(tables_dir: str, *names: str) -> list[str]:
+    return [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names]
+
+
+def _delivered(spark: SparkSession, tables_dir: str, out_root: str, columns: list[str], sep: str,
+               listed: DataFrame, listed_root: str) -> DataFrame:
+    """Rows under ``out_root`` of the studies that the listing of finished exports lacks."""
+    pending = catalog.pending_studies(study_catalog(spark, tables_dir), catalog.finished_studies(listed, listed_root))
+    return readers.read_export(spark, out_root, columns, sep).join(pending.select("study_id"), "study_id", "left_semi")
+
+
 def region_export_resume(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Export every listed study without a committed export, replacing half-written output."""
-    out_root = out_root or config.work_path(spark, "region-resume")
-    done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
-                        _region_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
-                        export_listing(spark, tables_dir), EXPORT_ROOT)
-    return done.rows
+    """Export every listed study without a committed export, replacing half-written output.
+
+    Without ``out_root`` the run keeps its output, records and prepared lookups in
+    a fixed place. Started again over the same inputs, it exports only what is
+    still missing; once all is done it writes nothing. Returns the rows of all
+    those studies as delivered, whichever start wrote them.
+    """
+    out_root = out_root or config.state_path(spark, "region-resume", _inputs(
+        tables_dir, "sumstats", "variant_index", "gene_index", "hm3_panel", "study_files", "export_files"))
+    listed = export_listing(spark, tables_dir)
+    batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                 _region_pipeline(spark, tables_dir, f"{out_root}/_lookups"), out_root, f"{out_root}/_completed", listed, EXPORT_ROOT)
+    return _delivered(spark, tables_dir, out_root, REGION_COLUMNS, ",", listed, EXPORT_ROOT)
 
 
 def slim_export_resume(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Slim export of every listed study whose export has not committed under the slim export root."""
-    out_root = out_root or config.work_path(spark, "slim-resume")
-    done = batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
-                        _slim_pipeline(spark, tables_dir), out_root, f"{out_root}/_completed",
-                        slim_export_listing(spark, tables_dir), SLIM_EXPORT_ROOT, sep="\t")
-    return done.rows
+    """Slim export of every listed study whose export has not committed under the slim export root.
+
+    Restarts like ``region_export_resume``.
+    """
+    out_root = out_root or config.state_path(spark, "slim-resume", _inputs(
+        tables_dir, "sumstats", "variant_index", "study_files", "slim_export_files"))
+    listed = slim_export_listing(spark, tables_dir)
+    batch.resume(studies(spark, tables_dir), study_catalog(spark, tables_dir),
+                 _slim_pipeline(spark, tables_dir, f"{out_root}/_lookups"), out_root, f"{out_root}/_completed",
+                 listed, SLIM_EXPORT_ROOT, sep="\t")
+    return _delivered(spark, tables_dir, out_root, SLIM_COLUMNS, "\t", listed, SLIM_EXPORT_ROOT)
 
 
 def export_all_until_done(spark: SparkSession, tables_dir: str, out_root: str | None = None,
@@ -611,7 +641,7 @@ def export_all_until_done(spark: SparkSession, tables_dir: str, out_root: str |
     """Region-export all pending studies in rounds of at most ``round_size``: study_id, n_rows, round."""
     out_root = out_root or config.work_path(spark, "region-all")
     return batch.export_until_done(studies(spark, tables_dir), study_catalog(spark, tables_dir),
-                                   _region_pipeline(spark, tables_dir), out_root,
+                                   _region_pipeline(spark, tables_dir, f"{out_root}/_lookups"), out_root,
                                    f"{out_root}/_completed", export_listing(spark, tables_dir),
                                    EXPORT_ROOT, round_size=round_size)
 

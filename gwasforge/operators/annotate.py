@@ -25,8 +25,11 @@ def id_lookup(variant_index: DataFrame) -> DataFrame:
     """Key the index and narrow it to ``snpid, chr_id_b37, position_b37, rs_id``.
 
     One row per index row: twins and repeats that share a key are all kept,
-    because annotation must pair a study row with each of them.
+    because annotation must pair a study row with each of them. An index that is
+    keyed already (``sources.lookups``) is taken as it is.
     """
+    if "snpid" in variant_index.columns:
+        return variant_index.select("snpid", "chr_id_b37", "position_b37", "rs_id")
     keyed = with_index_key(variant_index, pair_name=None)
     return keyed.select("snpid", "chr_id_b37", "position_b37", "rs_id")
 
@@ -45,7 +48,12 @@ def resolve_panel(panel: DataFrame, variant_index: DataFrame) -> DataFrame:
 
 
 def panel_keys(variant_index: DataFrame, panel: DataFrame) -> DataFrame:
-    """Distinct variant keys of index rows whose rsID is on the panel (one column, ``snpid``)."""
+    """Distinct variant keys of index rows whose rsID is on the panel (one column, ``snpid``).
+
+    A panel that was resolved to keys before is taken as it is.
+    """
+    if "snpid" in panel.columns:
+        return panel.select("snpid").distinct()
     return resolve_panel(panel, variant_index).select("snpid").distinct()
 
 

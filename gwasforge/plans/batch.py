@@ -96,6 +96,9 @@ def run_batch(
     if not ids:
         empty = pipeline(restrict(studies, []))
         return BatchResult(spark.createDataFrame([], "study_id STRING, n_rows BIGINT"), empty, out_root)
+    if mode == "error":
+        # Before any row is read.
+        sinks.refuse_written(spark, out_root, ids)
     config.shared_dir(spark)
     rows = pipeline(restrict(studies, ids)).checkpoint(eager=True)
     per_study = rows.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_rows")).collect()

@@ -116,6 +116,22 @@ def half_written_exports(export_listing: DataFrame, export_root: str) -> DataFra
     )
 
 
+def superseded_folders(export_listing: DataFrame, export_root: str, commits: DataFrame) -> DataFrame:
+    """Export folders that a later export of their study replaced: ``folder, study_id, n_objects, n_bytes``.
+
+    ``commits`` has the valid ``folder`` of each ``study_id`` (``sinks.commit_records``).
+    No reader of this library opens the folders listed here; whoever owns the root
+    can remove them.
+    """
+    root = with_slash(export_root)
+    objects = export_listing.where(is_folder_member("path", root)).select(
+        export_study_id("path", root).alias("study_id"), first_segment("path", root).alias("_seg"), "length")
+    valid = commits.select("study_id", F.col("folder").alias("_valid"))
+    old = objects.join(valid, "study_id").where(F.col("_seg") != F.col("_valid"))
+    return old.groupBy(F.concat(F.lit(root), F.col("_seg"), F.lit("/")).alias("folder"), "study_id").agg(
+        F.count(F.lit(1)).alias("n_objects"), F.sum("length").alias("n_bytes"))
+
+
 def pending_studies(catalog: DataFrame, finished: DataFrame) -> DataFrame:
     """Listed studies without a committed export; half-written ones included."""
     return catalog.join(finished.select("study_id"), "study_id", "left_anti")

@@ -19,6 +19,7 @@ from gwasforge.schemas import (
     GENE_TYPES, INDEX_TYPES, LISTING_TYPES, REGION_COLUMNS, REGION_TYPES, STUDY_TYPES,
     conform, ddl,
 )
+from gwasforge.sources.sinks import commit_records
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -233,10 +234,11 @@ def read_export(spark: SparkSession, root: str, columns: Sequence[str] = REGION_
 def committed_folders(spark: SparkSession, root: str) -> list[str]:
     """The folder of each study under ``root`` that holds its latest committed export.
 
-    A folder is committed once it has a ``_SUCCESS`` marker. An export that
-    replaces ``<id>/`` by ``study_id=<id>/`` leaves the old folder in place; it
-    is passed over here. One marker per study is listed. A root without such
-    markers but with one of its own was committed as a whole.
+    A folder is committed once it has a ``_SUCCESS`` marker. If a study has both
+    an ``<id>/`` and a ``study_id=<id>/`` folder, its commit record says which one
+    is valid; without a record, the one committed last is. One marker per study
+    is listed. A root without such markers but with one of its own was committed
+    as a whole.
     """
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     path, whole = hadoop_path(with_slash(root) + "*/_SUCCESS"), hadoop_path(with_slash(root) + "_SUCCESS")
@@ -244,15 +246,20 @@ def committed_folders(spark: SparkSession, root: str) -> list[str]:
     markers = fs.globStatus(path) or []
     if not len(markers):
         return [with_slash(root)] if fs.exists(whole) else []
-    latest: dict[str, tuple[int, bool, str]] = {}
+    # One row per study.
+    recorded = {row["folder"] for row in commit_records(spark, root).collect()}
+    latest: dict[str, tuple[bool, int, bool, str]] = {}
     for marker in markers:
         folder = marker.getPath().getParent()
         name = folder.getName()
+        if name.startswith("_"):
+            # Records of the run, not a study.
+            continue
         keyed = name.startswith("study_id=")
         study = unquote(name.removeprefix("study_id=")) if keyed else name
-        found = (marker.getModificationTime(), keyed, folder.toString())
+        found = (name in recorded, marker.getModificationTime(), keyed, folder.toString())
         latest[study] = max(found, latest.get(study, found))
-    return sorted(folder for _, _, folder in latest.values())
+    return sorted(folder for *_, folder in latest.values())
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

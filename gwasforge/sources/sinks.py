@@ -86,8 +86,9 @@ def write_studies(
     ``overwrite``: only the requested studies' folders are replaced). ``nonempty``
     names the studies that have rows in ``df``; every other requested study
     is written as an empty result (in "replace" mode that also clears an
-    earlier run's files). Without it, they are looked up in ``df``. An earlier
-    ``<id>/`` folder is left as it is; readers take the folder committed last.
+    earlier run's files). Without it, they are looked up in ``df``. A commit
+    record names the valid folder of each study, so an earlier ``<id>/`` folder is
+    never read again; ``catalog.superseded_folders`` lists such folders for removal.
     Returns the committed study ids.
     """
     spark = df.sparkSession
@@ -95,9 +96,7 @@ def write_studies(
     mode = "replace" if mode == "overwrite" else mode
     requested = list(dict.fromkeys(studies))
     if mode == "error":
-        taken = written_studies(spark, root, requested)
-        if taken:
-            raise FileExistsError(f"study folders already exist under {root}: {taken[:10]}")
+        refuse_written(spark, root, requested)
     writer = clustered(df).write.partitionBy("study_id").option("sep", sep).option(
         "header", str(header).lower())
     if compression:
@@ -126,6 +125,7 @@ def write_studies(
     # Commit markers are metadata calls, one per study; issue them concurrently.
     with ThreadPoolExecutor(max_workers=FS_THREADS) as pool:
         list(pool.map(commit, requested))
+    record_commits(spark, root, requested)
     return requested
 
 
@@ -154,6 +154,13 @@ def written_studies(spark: SparkSession, root: str, studies: Iterable[str]) -> l
     return [s for s, ok in zip(studies, found) if ok]
 
 
+def refuse_written(spark: SparkSession, root: str, studies: Iterable[str]) -> None:
+    """Raise ``FileExistsError`` if one of ``studies`` has a folder under ``root``."""
+    taken = written_studies(spark, root, studies)
+    if taken:
+        raise FileExistsError(f"study folders already exist under {root}: {taken[:10]}")
+
+
 def record_completion(spark: SparkSession, table: str, counts: DataFrame, run: str) -> None:
     """Append one completion record per study (after its data committed)."""
     counts.select(
@@ -162,6 +169,29 @@ def record_completion(spark: SparkSession, table: str, counts: DataFrame, run: s
     ).write.mode("append").parquet(table)
 
 
+# Table inside an export root that names the one valid folder of each study written by this library.
+COMMITS = "_commits"
+COMMIT_SCHEMA = "study_id STRING, folder STRING, committed_at TIMESTAMP"
+
+
+def record_commits(spark: SparkSession, root: str, studies: Sequence[str]) -> None:
+    """Append a record for each study whose valid output now lies in its ``study_id=<id>`` folder."""
+    if not studies:
+        return
+    folders = [(study, study_folder("", study).strip("/")) for study in studies]
+    records = spark.createDataFrame(folders, "study_id STRING, folder STRING").coalesce(1)
+    records.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(with_slash(root) + COMMITS)
+
+
+def commit_records(spark: SparkSession, root: str) -> DataFrame:
+    """``study_id, folder`` of each study that has a commit record under ``root``: the folder recorded last."""
+    table = with_slash(root) + COMMITS
+    if not path_exists(spark, table + "/_SUCCESS"):
+        return spark.createDataFrame([], "study_id STRING, folder STRING")
+    records = spark.read.schema(COMMIT_SCHEMA).parquet(table)
+    return records.groupBy("study_id").agg(F.max_by("folder", "committed_at").alias("folder"))
+
+
 def completed_studies(spark: SparkSession, table: str) -> DataFrame:
     """Study ids recorded as finished in a completion table (empty when absent)."""
     if not path_exists(spark, table):
