@@ -60,3 +60,23 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     return numbered.join(starts, group).withColumn(
         name, (F.col(name) - F.col("_group_start") + 1).cast("bigint")
     ).drop("_group_start")
+
+
+def number_in_place(df: DataFrame, group: str, name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each value of ``group``, in no particular order.
+
+    Rows are spread by group and a hash of the row and only sorted by group, never by their
+    other values. A group of any size is numbered by as many tasks as hold it:
+    each adds the number of the group's rows in the partitions before its own.
+    """
+    config.shared_dir(df.sparkSession)
+    spread = df.repartitionByRange(F.col(group), F.xxhash64(*df.columns)).sortWithinPartitions(group)
+    # Stored with the rows, so that the counts below see the same places.
+    placed = spread.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    runs = placed.groupBy(group, "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_first", F.col("_first") - F.coalesce(F.sum("_rows").over(before), F.lit(0)) - 1)
+    starts = sized_broadcast(runs.select(group, "_part", "_first"), config.BROADCAST_MAX_ROWS)
+    joined = placed.join(starts, [group, "_part"])
+    return joined.select(*df.columns, (F.col("_place") - F.col("_first")).alias(name))

@@ -18,7 +18,9 @@ markers are touched on the driver; rows are written by executors.
 from __future__ import annotations
 
 import os
+import struct
 import zipfile
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasforge.functions.paths import with_slash
-from gwasforge.operators.numbering import number_rows
+from gwasforge.operators.numbering import number_in_place
 
 # Concurrent file-system metadata calls (existence checks, commit markers).
 FS_THREADS = 16
@@ -224,18 +226,17 @@ def merge_lines(lines: DataFrame, header_line: str, studies: DataFrame | None =
     """Each study's part lines as one numbered file body under a single header.
 
     ``lines`` has ``study_id, line``. Line 1 of every study is
-    ``header_line``; then every part line once, unchanged. ``studies`` adds
-    header-only files for studies without lines. Line numbers are computed
-    over range partitions, so a large study is numbered by many tasks.
+    ``header_line``; then every part line once, unchanged, in any order.
+    ``studies`` adds header-only files for studies without lines. The lines are
+    numbered where they lie, so a large study is numbered by many tasks and no
+    text is sorted.
     """
     ids = lines.select("study_id").distinct()
     if studies is not None:
         ids = ids.unionByName(studies.select("study_id")).distinct()
-    head = ids.select("study_id", F.lit(0).alias("_part"), F.lit(header_line).alias("line"))
-    body = lines.select("study_id", F.lit(1).alias("_part"), "line")
-    both = head.unionByName(body)
-    numbered = number_rows(both, ["study_id", "_part", "line"], "line_no", group="study_id")
-    return numbered.select("study_id", "line_no", "line")
+    head = ids.select("study_id", F.lit(1).cast("bigint").alias("line_no"), F.lit(header_line).alias("line"))
+    body = number_in_place(lines.select("study_id", "line"), "study_id", "line_no")
+    return head.unionByName(body.withColumn("line_no", F.col("line_no") + 1))
 
 
 def write_merged(merged: DataFrame, root: str, compression: str | None = None) -> None:
@@ -247,25 +248,85 @@ def write_merged(merged: DataFrame, root: str, compression: str | None = None) -
     writer.text(with_slash(root))
 
 
+# Lines of a study that one task compresses at a time; their text is held in memory.
+PIECE_LINES = 50_000
+
+
+def joined_crc(first: int, second: int, second_length: int) -> int:
+    """CRC-32 of two stretches of bytes in a row, from the CRC of each and the length of the second.
+
+    Bits are coefficients of a polynomial, highest power last. Appending a byte multiplies by x^8.
+    """
+    def times(a: int, b: int) -> int:
+        product = 0
+        for bit in range(31, -1, -1):
+            if a >> bit & 1:
+                product ^= b
+            b = b >> 1 ^ (0xEDB88320 if b & 1 else 0)
+        return product
+
+    power, shift = 1 << 31, 1 << 23
+    while second_length:
+        if second_length & 1:
+            power = times(power, shift)
+        shift, second_length = times(shift, shift), second_length >> 1
+    return times(power, first) ^ second
+
+
+def compressed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deflate each piece of a study to a block that others can follow; rows come sorted by study and piece."""
+    names = ["study_id", "piece", "n_lines", "length", "crc", "data"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def pack(key: tuple[str, int], lines: list[str]) -> pa.RecordBatch:
+        text = "".join(f"{line}\n" for line in lines).encode()
+        deflate = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+        data = deflate.compress(text) + deflate.flush(zlib.Z_SYNC_FLUSH)
+        values = [*key, len(lines), len(text), zlib.crc32(text), data]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
+
+    key, lines = None, []
+    for batch in batches:
+        for study, piece, line in zip(*(batch.column(name).to_pylist() for name in ("study_id", "piece", "line"))):
+            if key != (study, piece):
+                if lines:
+                    yield pack(key, lines)
+                key, lines = (study, piece), []
+            lines.append(line)
+    if lines:
+        yield pack(key, lines)
+
+
 class _ZipMember:
-    """One archive with one member, streamed to a temporary object, then renamed."""
+    """One archive with one member, joined from compressed pieces in a temporary object, then renamed."""
 
     def __init__(self, filesystem, final: str, member: str):
         self.filesystem = filesystem
         self.final = final
         self.tmp = f"{final}.tmp-{os.getpid()}-{os.urandom(4).hex()}"
         self.stream = filesystem.open_output_stream(self.tmp)
-        self.zf = zipfile.ZipFile(self.stream, "w", compression=zipfile.ZIP_DEFLATED, allowZip64=True)
-        self.fh = self.zf.open(member, "w", force_zip64=True)
+        self.zf = zipfile.ZipFile(self.stream, "w")
+        self.info = zipfile.ZipInfo(member)
+        self.info.compress_type = zipfile.ZIP_DEFLATED
+        # Length and checksum follow the data.
+        self.info.flag_bits |= 0x08
+        self.info.header_offset = 0
+        self.info.CRC = self.info.compress_size = self.info.file_size = 0
+        self.zf.fp.write(self.info.FileHeader(zip64=True))
         self.n = 0
 
-    def write(self, line: str) -> None:
-        self.fh.write(line.encode("utf-8"))
-        self.fh.write(b"\n")
-        self.n += 1
+    def add(self, n_lines: int, length: int, crc: int, data: bytes) -> None:
+        self.info.CRC = joined_crc(self.info.CRC, crc, length)
+        self.info.file_size += length
+        self.info.compress_size += len(data)
+        self.zf.fp.write(data)
+        self.n += n_lines
 
     def commit(self) -> int:
-        self.fh.close()
+        self.add(0, 0, 0, zlib.compressobj(wbits=-zlib.MAX_WBITS).flush())
+        self.zf.fp.write(struct.pack("<4sLQQ", b"PK\x07\x08", self.info.CRC, self.info.compress_size, self.info.file_size))
+        self.zf.filelist.append(self.info)
+        self.zf.start_dir = self.zf.fp.tell()
         self.zf.close()
         self.stream.close()
         self.filesystem.move(self.tmp, self.final)
@@ -276,17 +337,17 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
     """Write one ``<id>.zip`` per study, holding one member ``<id>.csv``.
 
     ``merged`` has ``study_id, line_no, line`` (one file body per study,
-    header first). Each study's lines arrive in one task sorted by line
-    number and are streamed into the archive (memory stays one Arrow batch).
-    The archive is written under a temporary name and renamed when complete,
-    so a retried or speculative task never leaves a partial archive. ZIP64 is
-    on for studies over 4 GiB. ``dest`` is any location Arrow's file systems
+    header first). Many tasks compress pieces of ``PIECE_LINES`` lines, also of
+    one large study; the task that writes an archive only joins them. The
+    archive is written under a temporary name and renamed when complete,
+    so a retried or speculative task never leaves a partial archive. Studies may
+    exceed 4 GiB. ``dest`` is any location Arrow's file systems
     reach from the executors (a shared mount, HDFS, S3 or GCS). Returns
     ``study_id, archive, n_lines`` per archive.
     """
     dest_uri = dest.rstrip("/")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(dest_uri)
@@ -294,8 +355,8 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
         current, arc = None, None
         ids, paths, counts = [], [], []
         for batch in batches:
-            for sid, text in zip(batch.column("study_id").to_pylist(),
-                                 batch.column("line").to_pylist()):
+            for row in batch.to_pylist():
+                sid = row.pop("study_id")
                 if sid != current:
                     if arc is not None:
                         counts.append(arc.commit())
@@ -303,7 +364,7 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
                     arc = _ZipMember(filesystem, f"{base}/{sid}.zip", f"{sid}.csv")
                     ids.append(sid)
                     paths.append(f"{dest_uri}/{sid}.zip")
-                arc.write(text)
+                arc.add(**row)
         if arc is not None:
             counts.append(arc.commit())
         yield pa.RecordBatch.from_arrays(
@@ -311,7 +372,10 @@ def publish_zip_archives(merged: DataFrame, dest: str) -> DataFrame:
             names=["study_id", "archive", "n_lines"],
         )
 
-    ordered = merged.repartition("study_id").sortWithinPartitions("study_id", "line_no")
-    return ordered.select("study_id", "line").mapInArrow(
-        pack, "study_id STRING, archive STRING, n_lines BIGINT"
+    lines = merged.withColumn("piece", F.floor((F.col("line_no") - 1) / PIECE_LINES))
+    spread = lines.repartition("study_id", "piece").sortWithinPartitions("study_id", "piece", "line_no")
+    pieces = spread.select("study_id", "piece", "line").mapInArrow(
+        compressed_pieces, "study_id STRING, piece BIGINT, n_lines BIGINT, length BIGINT, crc BIGINT, data BINARY"
     )
+    ordered = pieces.repartition("study_id").sortWithinPartitions("study_id", "piece")
+    return ordered.drop("piece").mapInArrow(join_pieces, "study_id STRING, archive STRING, n_lines BIGINT")
