@@ -37,6 +37,8 @@ BATCH_SIZE = 1000
 # tables are counted after they are written to the shared working folder, so
 # the decision rests on their real size, not on an estimate.
 BROADCAST_MAX_ROWS = 2_000_000
+# The same in bytes, which decides for tables with long text, such as the keys of long indels.
+BROADCAST_MAX_BYTES = 200_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:

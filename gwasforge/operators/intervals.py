@@ -97,16 +97,20 @@ def bin_intervals(df: DataFrame, lo: str = "window_start", hi: str = "window_end
     )
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it for a shuffle join.
+def sized_broadcast(df: DataFrame, max_rows: int, max_bytes: int = config.BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_rows`` rows and ``max_bytes`` bytes, else leave it for a shuffle join.
 
     The table is checkpointed to the shared checkpoint folder first (a
     reliable checkpoint: lineage is cut, so an executor lost later does not
-    force a recomputation), then counted; the count is the size check.
+    force a recomputation), then measured: eight bytes for each value and the
+    length of each text.
     """
     config.shared_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
-    return F.broadcast(stable) if stable.count() <= max_rows else stable
+    texts = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name, kind in stable.dtypes if kind == "string"]
+    rows, text = stable.agg(F.count(F.lit(1)), sum(texts, F.lit(0))).first()
+    small = rows <= max_rows and 8 * rows * len(stable.columns) + text <= max_bytes
+    return F.broadcast(stable) if small else stable
 
 
 def _prepare(intervals: DataFrame, keys: Sequence[str], bin_size: int,

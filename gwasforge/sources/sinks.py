@@ -248,8 +248,8 @@ def write_merged(merged: DataFrame, root: str, compression: str | None = None) -
     writer.text(with_slash(root))
 
 
-# Lines of a study that one task compresses at a time; their text is held in memory.
-PIECE_LINES = 50_000
+# Lines compressed to one piece, about 30 kB. Spark hands 10,000 pieces at a time to the task that joins them.
+PIECE_LINES = 1_000
 
 
 def joined_crc(first: int, second: int, second_length: int) -> int:

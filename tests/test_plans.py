@@ -107,3 +107,15 @@ def test_rows_are_selected_before_annotation(spark, tables, name):
     before, _, below = plan.partition("Join Inner, (snpid")
     assert below and "Filter" not in before
     assert " OR " in below.split("Join LeftOuter")[0]
+
+
+def test_long_keys_are_not_broadcast(spark):
+    """Two tables of equal row count; the long keys are made up for the test."""
+    from pyspark.sql import functions as F
+
+    from gwasforge.operators.intervals import sized_broadcast
+
+    for length, hinted in ((5, True), (400, False)):
+        keys = spark.range(1000).select(F.lpad(F.col("id").cast("string"), length, "A").alias("snpid"))
+        plan = sized_broadcast(keys, 2000, max_bytes=100_000)._jdf.queryExecution().logical().toString()
+        assert ("broadcast" in plan) == hinted
