@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasforge.llm.pair_blocks import BLOCK_ROWS, comparison_tasks, linked_nodes
+from gwasforge.llm.records import record, record_columns
 from gwasforge.llm.storage import stored
 from gwasforge.llm.text_shingles import mixed, shingles
 
@@ -163,11 +164,11 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
 def distinct_documents(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates, with the columns of ``docs``.
 
-    Texts without words all stay. Of rows that repeat both id and text, one stays.
+    Texts without words all stay. Of rows that repeat both id and text, one stays,
+    whatever the order of the rows. Other columns may have any name.
     """
     kept = stored(near_duplicates(docs, min_similarity).where("kept").select("key").distinct(), "jaccard-kept")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = keyed.join(kept.withColumnRenamed("key", "_key"), "_key")
-    first = Window.partitionBy("_key").orderBy(F.lit(0))
-    has_words = F.coalesce(F.rlike("text", F.lit(r"[\p{L}\p{N}_]")), F.lit(False))
-    return found.withColumn("_row", F.row_number().over(first)).where((F.col("_row") == 1) | ~has_words).select(*docs.columns)
+    found = docs.select(F.xxhash64("doc_id", "text").alias("key"), record(docs)).join(kept, "key")
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
+    has_words = F.coalesce(F.rlike("row.text", F.lit(r"[\p{L}\p{N}_]")), F.lit(False))
+    return found.withColumn("no", first).where((F.col("no") == 1) | ~has_words).select(*record_columns(docs))

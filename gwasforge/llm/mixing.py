@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasforge.llm.offsets import with_offsets
+from gwasforge.llm.records import record, record_columns
 from gwasforge.llm.storage import stored
 
 # Weights of the sources in code point order, repeating; sources without a name come last.
@@ -159,14 +160,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, whole: each as often as a pass over its source reaches its first half.
 
     Columns are those of ``docs``, with ``mix_slot`` and ``mix_position``, whose order is
-    that of the mix. Documents without words are not part of a mix.
+    that of the mix. A column of ``docs`` with one of these two names gets an underscore at
+    its end. Documents without words are not part of a mix.
     """
     places = (
         mix(stored(document_units(docs), "mix-units"))
         .where(F.col("words") * 2 > F.col("size") * F.col("rows"))
-        .groupBy(F.col("shuffle_key").alias("_key"))
-        .agg(F.collect_list(F.struct(F.col("slot").alias("mix_slot"), F.col("position").alias("mix_position"))).alias("_places"))
+        .groupBy(F.col("shuffle_key").alias("key"))
+        .agg(F.collect_list(F.struct(F.col("slot").alias("mix_slot"), F.col("position").alias("mix_position"))).alias("places"))
     )
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text", "source"))
-    joined = keyed.join(stored(places, "mix-places"), "_key")
-    return joined.withColumn("_place", F.explode("_places")).select(*docs.columns, "_place.*")
+    keyed = docs.select(F.xxhash64("doc_id", "text", "source").alias("key"), record(docs))
+    joined = keyed.join(stored(places, "mix-places"), "key").withColumn("place", F.explode("places"))
+    return joined.select(*record_columns(docs, ("mix_slot", "mix_position")), "place.*")

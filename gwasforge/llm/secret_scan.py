@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from re import _constants as ops
 from re import _parser as regex_parser
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasforge.llm.storage import stored
@@ -115,11 +115,10 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return held.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
-def spans_of(text: Column, rule: Rule) -> Column:
-    """Matches of a rule that are long enough, from left to right, as (start, end, kind).
+def matches_of(text: Column, rule: Rule) -> Column:
+    """Matches of a rule from left to right: how far each ends behind the one before, its length, and whether it is long enough.
 
-    Positions count code points; the end is exclusive. They follow from the
-    lengths of the matches and of the text between them.
+    Lengths count code points. NULL if the rule matches nothing.
     """
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
@@ -127,26 +126,21 @@ def spans_of(text: Column, rule: Rule) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    empty = F.array().cast("array<struct<start:int,end:int,no:int,kind:string>>")
-    no = F.lit(RULES.index(rule) if rule in RULES else len(RULES))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), no.alias("no"), F.lit(rule.kind).alias("kind"))
+    def measured(part: Column) -> Column:
+        length = F.coalesce(F.length(part["match"]), F.lit(0))
         long_enough = F.coalesce(F.length(part["value"]), F.lit(0)) >= rule.min_length
-        spans = F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct((F.length(part["between"]) + length).alias("step"), length.alias("length"), long_enough.alias("kept"))
 
-    scanned = F.aggregate(found, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.rlike(text, pattern), scanned).otherwise(empty)
+    return F.when(F.rlike(text, pattern), F.transform(found, measured))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id, secrets``: the spans of all rules in each document, by start and then by rule.
 
     Documents without secrets have an empty list, as have NULL texts. Each kind
-    is matched from left to right without overlaps; kinds may overlap.
+    is matched from left to right without overlaps; kinds may overlap. Places
+    are running sums over the matches, so the work grows with the text.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "key", F.xxhash64("doc_id", "text")
@@ -154,14 +148,23 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     found = stored(candidates(texts, rules), "secret-candidates")
     marked = texts.join(found, "key", "left")
     everywhere = [rule for rule in rules if not all(trigram_query(rule.pattern))]
+    scans = []
+    for rule in rules:
+        no = RULES.index(rule) if rule in RULES else len(RULES)
+        matches = matches_of(F.col("text"), rule)
+        asked = matches if rule in everywhere else F.when(F.array_contains("kinds", rule.kind), matches)
+        scans.append(F.struct(F.lit(no).alias("no"), F.lit(rule.kind).alias("kind"), asked.alias("matches")))
+    # The outer forms keep the planner from matching a second time to skip empty arrays.
+    scanned = marked.select("key", F.explode_outer(F.array(*scans)).alias("scan")).select("key", "scan.*")
+    # Rows that repeat id and text have the same matches.
+    scanned = scanned.where("matches is not null").dropDuplicates(["key", "no", "kind"])
+    each = scanned.select("key", "no", "kind", F.posexplode_outer("matches").alias("at", "match"))
+    end = F.sum("match.step").over(Window.partitionBy("key", "no", "kind").orderBy("at")).cast("int")
+    placed = each.withColumn("end", end).where("match.kept")
+    span = F.struct((F.col("end") - F.col("match.length")).alias("start"), "end", "no", "kind")
+    secrets = stored(placed.groupBy("key").agg(F.array_sort(F.collect_list(span)).alias("secrets")), "secret-spans")
     nothing = F.array().cast("array<struct<start:int,end:int,no:int,kind:string>>")
-    spans = [
-        spans_of(F.col("text"), rule)
-        if rule in everywhere
-        else F.when(F.array_contains("kinds", rule.kind), spans_of(F.col("text"), rule)).otherwise(nothing)
-        for rule in rules
-    ]
-    return marked.select("doc_id", F.array_sort(F.concat(*spans)).alias("secrets"))
+    return texts.select("doc_id", "key").join(secrets, "key", "left").select("doc_id", F.coalesce("secrets", nothing).alias("secrets"))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

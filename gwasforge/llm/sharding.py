@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasforge.llm.offsets import with_offsets
+from gwasforge.llm.records import record, record_columns
 from gwasforge.llm.storage import stored
 
 N_SHARDS = 24
@@ -40,7 +41,7 @@ def text_size(text: str = "text") -> Column:
 def keyed(docs: DataFrame) -> DataFrame:
     """``row, size, key, tie``: each document as a struct, with its bytes and the ordering keys."""
     return docs.select(
-        F.struct(*docs.columns).alias("row"),
+        record(docs),
         text_size().alias("size"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
         F.xxhash64("doc_id").alias("tie"),
@@ -156,7 +157,8 @@ def sharded_documents(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
 
     Shards have near equal bytes, equal texts share a shard unless they outweigh
     one, and ``slot`` numbers the documents of a shard from 0. The shards are
-    planned on keys and sizes alone, so each document moves once.
+    planned on keys and sizes alone, so each document moves once. A column of
+    ``docs`` named ``shard`` or ``slot`` gets an underscore at its end.
     """
     sizes = stored(keyed(docs).drop("row"), "shard-sizes")
     located = shard_plan(sizes, n_shards)
@@ -165,7 +167,9 @@ def sharded_documents(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     starts = counts.select("shard", "piece", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
     rows = located(keyed(docs)).join(F.broadcast(starts), ["shard", "piece"]).repartitionByRange("shard", "piece")
     inside = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key", "tie"))
-    return rows.select("row", "shard", (F.col("start") + inside - 1).alias("slot")).select("row.*", "shard", "slot")
+    return rows.select("row", "shard", (F.col("start") + inside - 1).alias("slot")).select(
+        *record_columns(docs, ("shard", "slot")), "shard", "slot"
+    )
 
 
 def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
