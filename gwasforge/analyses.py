@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gwasforge import config
 from gwasforge.jobs import _KEYED, _LISTED, _LOOKUP, every_study, panel, studies, table, variant_index
-from gwasforge.operators import association, leads, quality
+from gwasforge.operators import association, finemap, harmonise, leads, quality
 from gwasforge.plans import delivery
-from gwasforge.schemas import STUDY_COLUMNS
+from gwasforge.schemas import STUDY_COLUMNS, STUDY_TYPES, ddl
+from gwasforge.sources import sinks
 
 
 def cross_study_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +69,34 @@ def study_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.study_quality(studies(spark, tables_dir), variant_index(spark, tables_dir), every_study(spark, tables_dir))
 
 
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the newest sound redelivery of each study would change in its data."""
+    deliveries = table(spark, tables_dir, "study_redeliveries")
+    newest, _ = association.split_deliveries(deliveries)
+    return association.redelivery_changes(studies(spark, tables_dir).select(*STUDY_COLUMNS), deliveries, newest)
+
+
+def harmonise_studies(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """All studies with the chromosome names, allele order and effect direction of the variant index.
+
+    Writes ``<out_root>/studies``, one folder per study, and ``<out_root>/unmatched``,
+    the rows that the index has no variant for, as stored.
+    """
+    out_root = out_root or config.work_path(spark, "harmonised")
+    config.shared_dir(spark)
+    matched = harmonise.match_to_index(studies(spark, tables_dir), variant_index(spark, tables_dir)).checkpoint()
+    matched.where("turned is null").select(*STUDY_COLUMNS).write.parquet(f"{out_root}/unmatched")
+    sinks.clustered(harmonise.harmonised(matched)).write.partitionBy("study_id").parquet(f"{out_root}/studies")
+    stored = [name for name in STUDY_COLUMNS if name != "study_id"]
+    written = spark.read.schema(ddl(STUDY_TYPES, ["study_id", *stored])).parquet(f"{out_root}/studies")
+    return written.select(*STUDY_COLUMNS)
+
+
+def credible_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each lead variant of each study, the variants that hold the causal one with 95% probability."""
+    return finemap.credible_sets(studies(spark, tables_dir))
+
+
 # SQL statements of the results, over views named after the input tables.
 
 # Without n_hits, and only with leads that no stronger hit is near: the others need a loop.
@@ -137,3 +166,32 @@ newest AS (SELECT study_id, max(delivered_at) AS delivered_at FROM d GROUP BY st
 SELECT * FROM sumstats WHERE study_id NOT IN (SELECT study_id FROM newest)
 UNION ALL BY NAME
 SELECT r.* EXCLUDE (delivered_at) FROM study_redeliveries r JOIN newest USING (study_id, delivered_at)"""
+
+HARMONISE_STUDIES_SQL = """WITH
+s AS (SELECT *, CASE WHEN regexp_replace(chrom, '^(?i)chr', '') = '23' THEN 'X' ELSE regexp_replace(chrom, '^(?i)chr', '') END AS c,
+             upper(ref) AS r, upper(alt) AS a FROM sumstats),
+v AS (SELECT DISTINCT chr_id AS c, position AS pos, upper(ref_allele) AS vr, upper(alt_allele) AS va FROM variant_index),
+kept AS (SELECT s.*, true AS own FROM s SEMI JOIN v ON v.c = s.c AND v.pos = s.pos AND vr = r AND va = a),
+turned AS (SELECT s.*, false AS own FROM s SEMI JOIN v ON v.c = s.c AND v.pos = s.pos AND vr = a AND va = r
+           WHERE NOT EXISTS (SELECT 1 FROM v o WHERE o.c = s.c AND o.pos = s.pos AND o.vr = s.r AND o.va = s.a))
+SELECT DISTINCT study_id, c AS chrom, pos, CASE WHEN own THEN r ELSE a END AS ref, CASE WHEN own THEN a ELSE r END AS alt,
+       CASE WHEN own THEN beta ELSE -beta END AS beta, se, pval, n_total, n_cases, CASE WHEN own THEN eaf ELSE 1 - eaf END AS eaf
+FROM (SELECT * FROM kept UNION ALL SELECT * FROM turned) m"""
+
+REDELIVERY_CHANGES_SQL = f"""WITH {_KEYED},
+d AS (SELECT study_id, delivered_at FROM study_redeliveries GROUP BY ALL
+      HAVING count(*) = count(ref) AND count(*) = count(alt)),
+newest AS (SELECT study_id, max(delivered_at) AS delivered_at FROM d GROUP BY study_id),
+new AS (SELECT DISTINCT r.* EXCLUDE (delivered_at), concat_ws('_', chrom, CAST(pos AS VARCHAR), least(upper(ref), upper(alt)),
+               greatest(upper(ref), upper(alt))) AS snpid FROM study_redeliveries r JOIN newest USING (study_id, delivered_at)),
+old AS (SELECT DISTINCT k.* FROM keyed k SEMI JOIN newest USING (study_id)),
+differs AS (SELECT DISTINCT study_id, snpid FROM ((SELECT * FROM new EXCEPT SELECT * FROM old) UNION ALL
+                                                  (SELECT * FROM old EXCEPT SELECT * FROM new)) x),
+n AS (SELECT study_id, snpid, bool_or(coalesce(pval <= 5e-8, false)) AS hit FROM new GROUP BY ALL),
+o AS (SELECT study_id, snpid, bool_or(coalesce(pval <= 5e-8, false)) AS hit FROM old GROUP BY ALL)
+SELECT study_id, delivered_at, count(*) FILTER (o.hit IS NULL) AS n_added, count(*) FILTER (n.hit IS NULL) AS n_removed,
+       count(*) FILTER (o.hit IS NOT NULL AND n.hit IS NOT NULL AND f.snpid IS NOT NULL) AS n_changed,
+       count(*) FILTER (n.hit AND NOT coalesce(o.hit, false)) AS n_hits_gained,
+       count(*) FILTER (o.hit AND NOT coalesce(n.hit, false)) AS n_hits_lost
+FROM n FULL JOIN o USING (study_id, snpid) LEFT JOIN differs f USING (study_id, snpid) JOIN newest USING (study_id)
+GROUP BY study_id, delivered_at"""

@@ -129,3 +129,28 @@ def redelivered(studies: DataFrame, deliveries: DataFrame, newest: DataFrame) ->
     kept = studies.join(newest, "study_id", "left_anti")
     fresh = deliveries.join(newest, ["study_id", "delivered_at"], "left_semi")
     return kept.unionByName(fresh.select(*studies.columns))
+
+
+def redelivery_changes(current: DataFrame, deliveries: DataFrame, newest: DataFrame,
+                       threshold: float = config.HIT_THRESHOLD) -> DataFrame:
+    """What each study's ``newest`` delivery changes: variants added, removed and altered, hits gained and lost.
+
+    A variant is altered if its distinct rows differ in any column; repeated rows
+    and row order change nothing. All rows of a variant meet in one shuffle.
+    """
+    old = current.join(newest.select("study_id"), "study_id", "left_semi")
+    new = redelivered(current.limit(0), deliveries, newest)
+    sides = [rows.select(*current.columns, F.lit(side).alias("side")) for side, rows in (("old", old), ("new", new))]
+    keyed = with_variant_key(sides[0].unionByName(sides[1]), pair_name=None).repartition("study_id", "snpid")
+    rows = keyed.groupBy("snpid", *current.columns).agg(*(F.bool_or(F.col("side") == side).alias(side) for side in ("old", "new")))
+    hit = F.coalesce(F.col("pval") <= threshold, F.lit(False))
+    variants = rows.groupBy("study_id", "snpid").agg(
+        F.bool_or("old").alias("old"), F.bool_or("new").alias("new"), F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+        F.bool_or(F.col("old") & hit).alias("old_hit"), F.bool_or(F.col("new") & hit).alias("new_hit"))
+    counts = variants.groupBy("study_id").agg(
+        F.count_if(~F.col("old")).alias("n_added"), F.count_if(~F.col("new")).alias("n_removed"),
+        F.count_if(F.col("old") & F.col("new") & F.col("differs")).alias("n_changed"),
+        F.count_if(F.col("new_hit") & ~F.col("old_hit")).alias("n_hits_gained"),
+        F.count_if(F.col("old_hit") & ~F.col("new_hit")).alias("n_hits_lost"))
+    names = [name for name in counts.columns if name != "study_id"]
+    return newest.join(counts, "study_id").select("study_id", "delivered_at", *names)

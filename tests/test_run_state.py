@@ -88,3 +88,18 @@ def test_existing_folders_are_refused_before_any_work(spark, scratch_dir):
 
     with pytest.raises(FileExistsError):
         batch.run_batch(fx.frames(spark)[0], raw_catalog(spark, ["S1"]), never, scratch_dir)
+
+
+def test_overwrite_from_a_position_inside_the_listing(spark, data_dir, scratch_dir):
+    """Studies from position 3 on get new output; that of the first two stays as it was."""
+    tables, root = os.path.join(data_dir, "sf0.01"), os.path.join(scratch_dir, "out")
+    jobs.region_export_batch(spark, tables, out_root=root)
+    before = {path: when for path, when in files_below(root).items() if "/study_id=" in path}
+    rows = jobs.region_export_overwrite_from(spark, tables, start=3, out_root=root)
+    assert_same(rows, duck(tables), jobs.REGION_EXPORT_OVERWRITE_FROM_SQL.replace("1719", "3"))
+    assert rows.count() > 0
+    first = {r.study_id for r in jobs.study_batches(spark, tables).where("position < 3").collect()}
+    after = {path: when for path, when in files_below(root).items() if "/study_id=" in path}
+    kept = {path for path in before if after.get(path) == before[path]}
+    assert kept == {path for path in before if path.split("/study_id=")[1].split("/")[0] in first}
+    assert_same(readers.read_export(spark, root), duck(tables), jobs.REGION_EXPORT_BATCH_SQL)
