@@ -1,15 +1,20 @@
-"""Score documents by a word-pair language model with stupid backoff.
+"""Score documents by an n-gram language model with stupid backoff.
 
-The model is the counts of words and word pairs in the whole corpus. A pair
-that other texts also hold scores its share among the occurrences of its first
-word; any other word scores its own frequency, discounted. What only the
-scored text itself says is no evidence for it.
+The model is the counts of all n-grams, up to ``order`` words, in the whole
+corpus. A word scores the share that its longest n-gram found in other texts has
+among the occurrences of the words before it, discounted once for each word
+that the n-gram is short of ``order``. What only the scored text itself says is no
+evidence for it, but for single words.
 
 Texts are put into blocks. Each block asks for the count of each of its
-distinct words and pairs once: the n-grams of all blocks are partitioned by
-hash and counted there, and the counts are joined back to the blocks. This
-moves a few bytes per word, where a row per document and pair takes many times
-the size of the texts.
+distinct n-grams once: the n-grams of all blocks are partitioned by hash and
+counted there, and the counts are joined back to the blocks. This moves a few
+bytes per n-gram, where a row per document and n-gram takes many times the size
+of the texts.
+
+A block sends ``2**PART_BITS`` rows, whatever the size of the corpus. Where that
+few parts would be too large to count, the same part of as many blocks is merged
+into one list, which is split by the next bits of the hash, and so on.
 """
 
 from __future__ import annotations
@@ -28,12 +33,15 @@ from gwasforge.llm.storage import stored
 from gwasforge.llm.text_shingles import mixed, plain_words, stretch_hashes
 
 BACKOFF = 0.4
+# Words of the longest n-grams.
+ORDER = 3
 # Text of a block; a longer document has a block of its own.
 BLOCK_BYTES = 4_000_000
-# Text whose n-grams one task counts.
+# Text whose n-grams one task counts, at the most.
 PART_BYTES = 16_000_000
-# Parts of a small corpus.
-MIN_PARTS = 64
+# Bits of the hash by which a list of n-grams is split at a time.
+PART_BITS = 6
+PIECE = "list long, part long, size long, gaps binary, n binary"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -78,56 +86,110 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
 
 class BlockGrams:
-    """The words and pairs of a block: ``grams`` are their distinct hashes in order, ``n`` how often each occurs.
+    """The n-grams of a block: ``grams`` are their distinct hashes in order, ``n`` how often each occurs.
 
-    ``doc`` has the number of the document of each word, ``word`` and ``pair``
-    the place of each word and pair in ``grams``. ``second`` marks the words that end a pair.
+    ``doc`` has the number of the document of each word. ``ends[k]`` are the
+    words that end an n-gram of k + 1 words, ``places[k]`` its place in ``grams``.
     """
 
-    def __init__(self, words: bytes, size: int):
+    def __init__(self, words: bytes, size: int, order: int):
         data = np.frombuffer(pa.decompress(words, size, "zstd", asbytes=True), np.uint8)
-        ends = np.flatnonzero((data == 32) | (data == 10))
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        line_ends = data[ends] == 10
-        doc, full = np.cumsum(line_ends) - line_ends, ends > starts
+        stops = np.flatnonzero((data == 32) | (data == 10))
+        starts = np.concatenate([[0], stops[:-1] + 1])
+        line_ends = data[stops] == 10
+        doc, full = np.cumsum(line_ends) - line_ends, stops > starts
         self.doc = doc[full]
-        hashes = stretch_hashes(data, starts[full], ends[full])
-        self.second = np.diff(self.doc, prepend=-1) == 0
-        pairs = mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])[self.second[1:]]
-        self.grams, places, self.n = np.unique(np.concatenate([hashes, pairs]), return_inverse=True, return_counts=True)
-        self.word, self.pair = places[: len(hashes)], places[len(hashes) :]
-
-
-def gram_counts(blocks: DataFrame, parts: int) -> DataFrame:
-    """``block, part, size, counts``: how often the corpus has the n-grams of each block, in the order of their hashes."""
+        single = gram = stretch_hashes(data, starts[full], stops[full])
+        in_doc = np.arange(len(single)) - np.searchsorted(self.doc, self.doc)
+        self.ends, hashes = [np.arange(len(single))], [single]
+        for before in range(1, order):
+            # The n-gram that ends one word earlier, and this word.
+            gram = np.concatenate([single[:1], mixed(gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:])])
+            self.ends.append(np.flatnonzero(in_doc >= before))
+            hashes.append(gram[self.ends[-1]])
+        self.grams, places, self.n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        self.places = np.split(places, np.cumsum([len(h) for h in hashes])[:-1])
+
+
+def pieces(owner: int, path: int, level: int, bits: int, grams: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """A list of n-grams with equal leading bits, ``path``, split by the next bits of the hash."""
+    part = (grams >> np.uint64(64 - bits * (level + 1))) & np.uint64(2**bits - 1)
+    cuts = np.searchsorted(part, np.arange(2**bits + 1, dtype=np.uint64))
+    rows = [
+        (owner, (path << bits) + i, end - begin, packed(np.diff(grams[begin:end], prepend=np.uint64(0))), packed(n[begin:end]))
+        for i, (begin, end) in enumerate(zip(cuts, cuts[1:]))
+        if end > begin
+    ]
+    return pd.DataFrame(rows, columns=["list", "part", "size", "gaps", "n"])
+
+
+def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of several pieces, how often each occurs, and the place of each n-gram of the pieces among them."""
+    grams = np.concatenate([unpacked(gaps, size).view(np.uint64).cumsum(dtype=np.uint64) for gaps, size in zip(rows["gaps"], rows["size"])])
+    n = np.concatenate([unpacked(own, size) for own, size in zip(rows["n"], rows["size"])])
+    distinct, places = np.unique(grams, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, places, n)
+    return distinct, totals, places
+
+
+def told(rows: pd.DataFrame, totals: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+    """``list, part, size, counts``: for each piece the total of each of its n-grams."""
+    counts = np.split(totals[places], np.cumsum(rows["size"])[:-1])
+    return rows[["list", "part", "size"]].assign(counts=[packed(c) for c in counts])
+
+
+def block_pieces(blocks: DataFrame, order: int, bits: int) -> DataFrame:
+    """The n-grams of each block in at most ``2**bits`` pieces; ``list`` is the block."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, words, size in zip(batch["block"], batch["words"], batch["bytes"]):
-                own = BlockGrams(words, size)
-                part = ((own.grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-                rows = [
-                    (block, i, end - begin, packed(np.diff(own.grams[begin:end], prepend=np.uint64(0))), packed(own.n[begin:end]))
-                    for i, (begin, end) in enumerate(zip(cuts, cuts[1:]))
-                    if end > begin
-                ]
-                yield pd.DataFrame(rows, columns=["block", "part", "size", "gaps", "n"])
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        grams = np.concatenate([unpacked(gaps, size).cumsum() for gaps, size in zip(rows["gaps"], rows["size"])])
-        n = np.concatenate([unpacked(own, size) for own, size in zip(rows["n"], rows["size"])])
-        distinct, places = np.unique(grams, return_inverse=True)
-        totals = np.zeros(len(distinct), np.int64)
-        np.add.at(totals, places, n)
-        counts = np.split(totals[places], np.cumsum(rows["size"])[:-1])
-        return rows[["block", "part", "size"]].assign(counts=[packed(c) for c in counts])
-
-    asked = blocks.select("block", "words", "bytes").mapInPandas(ask, "block long, part int, size long, gaps binary, n binary")
-    return asked.groupBy("part").applyInPandas(count, "block long, part int, size long, counts binary")
-
-
-def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+                own = BlockGrams(words, size, order)
+                yield pieces(block, 0, 0, bits, own.grams, own.n)
+
+    return blocks.select("block", "words", "bytes").mapInPandas(ask, PIECE)
+
+
+def merged_pieces(grouped: DataFrame, level: int, bits: int) -> DataFrame:
+    """Pieces of the same part and ``team`` as one list, named after the team and split again."""
+
+    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        distinct, totals, _ = merged(rows)
+        return pieces(key[0], key[1], level, bits, distinct, totals)
+
+    return grouped.groupBy("team", "part").applyInPandas(merge, PIECE)
+
+
+def gram_counts(asked: DataFrame, lists: int, levels: int, bits: int, level: int = 1) -> DataFrame:
+    """``list, part, size, counts``: how often the corpus has the n-grams of each piece, in the order of their hashes.
+
+    ``lists`` is the number of lists that the pieces of a part come from. After
+    ``levels`` splits a part is small enough to be counted by one task.
+    """
+    schema = "list long, part long, size long, counts binary"
+    if level == levels:
+
+        def count(rows: pd.DataFrame) -> pd.DataFrame:
+            _, totals, places = merged(rows)
+            return told(rows, totals, places)
+
+        return asked.groupBy("part").applyInPandas(count, schema)
+
+    teams = -(-lists >> bits)
+    grouped = stored(asked.withColumn("team", F.pmod(F.xxhash64("list"), F.lit(teams))), "gram-pieces")
+    counts = gram_counts(merged_pieces(grouped, level, bits), teams, levels, bits, level + 1)
+    answers = counts.withColumns({"team": F.col("list"), "whole": F.shiftright("part", bits)})
+
+    def tell(rows: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
+        answer = answer.sort_values("part")
+        totals = np.concatenate([unpacked(c, size) for c, size in zip(answer["counts"], answer["size"])])
+        return told(rows, totals, merged(rows)[2])
+
+    return grouped.groupBy("team", "part").cogroup(answers.groupBy("team", "whole")).applyInPandas(tell, schema)
+
+
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, order: int = ORDER) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` for every row of ``docs``.
 
     ``log_score`` adds up the natural logarithms of the scores of all words.
@@ -135,24 +197,33 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     rows are texts of their own, so each is evidence for the others.
     """
     blocks = stored(text_blocks(docs), "text-blocks")
-    size, total = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.sum("n_words")).first()
-    counts = stored(gram_counts(blocks, max(MIN_PARTS, size // PART_BYTES)), "gram-counts")
-    told = counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("told"))
+    size, total, n_blocks = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.sum("n_words"), F.count(F.lit(1))).first()
+    levels = 1
+    while size > PART_BYTES << (PART_BITS * levels):
+        levels += 1
+    counts = stored(gram_counts(block_pieces(blocks, order, PART_BITS), n_blocks, levels, PART_BITS), "gram-counts")
+    answers = counts.groupBy(F.col("list").alias("block")).agg(F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("told"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = batch["doc_ids"][row].values
-                own = BlockGrams(batch["words"][row].as_py(), batch["bytes"][row].as_py())
+                own = BlockGrams(batch["words"][row].as_py(), batch["bytes"][row].as_py(), order)
                 parts = batch["told"][row].as_py() or []
                 in_corpus = np.concatenate([np.empty(0, np.int64), *(unpacked(p["counts"], p["size"]) for p in parts)])
-                word = in_corpus[own.word]
-                scores = np.log(backoff * word / (total or 1))
-                # Occurrences of each pair outside the text that it stands in.
-                _, places, n = np.unique(own.doc[own.second] * len(own.grams) + own.pair, return_inverse=True, return_counts=True)
-                elsewhere = in_corpus[own.pair] - n[places]
-                second = np.flatnonzero(own.second)[elsewhere > 0]
-                scores[second] = np.log(elsewhere[elsewhere > 0] / word[second - 1])
+                # Occurrences of the n-gram that ends at each word, of one word first.
+                found = in_corpus[own.places[0]]
+                scores = np.log(backoff ** (order - 1) * found / (total or 1))
+                for length in range(2, order + 1):
+                    ends, places = own.ends[length - 1], own.places[length - 1]
+                    # Occurrences outside the text that the n-gram stands in.
+                    _, same, n = np.unique(own.doc[ends] * len(own.grams) + places, return_inverse=True, return_counts=True)
+                    elsewhere = in_corpus[places] - n[same]
+                    said = elsewhere > 0
+                    at = ends[said]
+                    scores[at] = np.log(backoff ** (order - length) * elsewhere[said] / found[at - 1])
+                    found = np.zeros_like(found)
+                    found[ends] = in_corpus[places]
                 n_words = np.bincount(own.doc, minlength=len(ids))
                 sums = np.bincount(own.doc, scores, len(ids))
                 none = n_words == 0
@@ -161,4 +232,4 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
 
     id_field = StructField("doc_id", docs.schema["doc_id"].dataType)
     result = StructType([id_field]).add("n_words", "long").add("log_score", "double").add("mean_log_score", "double")
-    return blocks.join(told, "block", "left").mapInArrow(score, result)
+    return blocks.join(answers, "block", "left").mapInArrow(score, result)

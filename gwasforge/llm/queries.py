@@ -59,7 +59,7 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language-model score of each document under the word pairs of the corpus."""
+    """Language-model score of each document under the n-grams of the corpus."""
     return backoff_scores.score_documents(table(spark, tables_dir, "documents"))
 
 

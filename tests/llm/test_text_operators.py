@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gwasforge.llm import (
     backoff_scores,
@@ -166,30 +167,54 @@ def test_toxicity_learns_from_marks(spark):
 
 def test_scores_prefer_known_word_pairs(spark):
     texts = ["a b c d", "a b c e", "q r s t", None, ""]
-    rows = backoff_scores.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rows = backoff_scores.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), order=2).collect()
     score = {r["doc_id"]: r["log_score"] for r in rows}
     # First word and "d" fall back to their frequency; two pairs occur once elsewhere.
     assert score[0] == pytest.approx(np.log(0.4 * 2 / 12) + 2 * np.log(1 / 2) + np.log(0.4 * 1 / 12))
     assert score[2] < score[1] and score[3] is None and score[4] is None
 
 
-def test_scores_match_plain_counts(docs, monkeypatch):
-    # Small blocks, so that counts come together from several.
+@pytest.mark.parametrize("order, part_bytes", [(1, 10**6), (2, 10**6), (3, 10**6), (3, 500)])
+def test_scores_match_plain_counts(docs, monkeypatch, order, part_bytes):
+    # Small blocks, so that counts come together from several; small parts are split up to four times.
     monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(backoff_scores, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(backoff_scores, "PART_BITS", 2)
     texts = [(r["doc_id"], re.findall(r"\w+", (r["text"] or "").lower())) for r in docs.collect()]
-    words = Counter(word for _, text in texts for word in text)
-    pairs = Counter(pair for _, text in texts for pair in zip(text, text[1:]))
+
+    def grams(text):
+        return Counter(tuple(text[i : i + n]) for n in range(1, order + 1) for i in range(len(text) - n + 1))
+
+    counts = sum((grams(text) for _, text in texts), Counter())
+    total = sum(n for gram, n in counts.items() if len(gram) == 1)
     expected = []
     for doc_id, text in texts:
-        own, total = Counter(zip(text, text[1:])), 0.0
-        for before, word in zip([None, *text], text):
-            elsewhere = pairs[before, word] - own[before, word]
-            total += np.log(elsewhere / words[before] if elsewhere else 0.4 * words[word] / words.total())
-        expected.append((str(doc_id), len(text), round(total, 6) if text else None))
-    found = [(str(r["doc_id"]), r["n_words"], r["log_score"] and round(r["log_score"], 6)) for r in backoff_scores.score_documents(docs).collect()]
+        own, score = grams(text), 0.0
+        for i in range(len(text)):
+            for n in range(min(order, i + 1), 0, -1):
+                gram = tuple(text[i + 1 - n : i + 1])
+                seen, among = (counts[gram] - own[gram], counts[gram[:-1]]) if n > 1 else (counts[gram], total)
+                if seen:
+                    score += np.log(0.4 ** (order - n) * seen / among)
+                    break
+        expected.append((str(doc_id), len(text), round(score, 6) if text else None))
+    scored = backoff_scores.score_documents(docs, order=order).collect()
+    found = [(str(r["doc_id"]), r["n_words"], r["log_score"] and round(r["log_score"], 6)) for r in scored]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_rows_per_block_do_not_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", 2000)
+    rng = np.random.default_rng(2)
+    for n_docs in (200, 800):
+        rows = [(i, " ".join(rng.choice(WORDS, 80))) for i in range(n_docs)]
+        blocks = backoff_scores.text_blocks(spark.createDataFrame(rows, "doc_id long, text string")).cache()
+        n_blocks = blocks.count()
+        asked = backoff_scores.block_pieces(blocks, 2, 2).withColumn("team", F.pmod(F.xxhash64("list"), F.lit(n_blocks // 4)))
+        assert asked.count() == 4 * n_blocks
+        assert backoff_scores.merged_pieces(asked, 1, 2).count() <= 4 * n_blocks
+
+
 def test_tool_calls_follow_what_they_use(spark):
     # Calls are made up for the test.
     calls = [(1, 1, "b", "find", '{"q": "$a"}'), (1, 2, "a", "find", '{ "n":1,"q":"x" }'), (1, 3, "c", "find", '{"q":"$c"}'), (1, 4, None, None, None)]
