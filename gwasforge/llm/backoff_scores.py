@@ -38,9 +38,9 @@ ORDER = 3
 # Text of a block; a longer document has a block of its own.
 BLOCK_BYTES = 4_000_000
 # Text whose n-grams one task counts, at the most.
-PART_BYTES = 16_000_000
+PART_BYTES = 4_000_000
 # Bits of the hash by which a list of n-grams is split at a time.
-PART_BITS = 6
+PART_BITS = 8
 PIECE = "list long, part long, size long, gaps binary, n binary"
 
 
