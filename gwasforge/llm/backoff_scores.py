@@ -36,9 +36,11 @@ BACKOFF = 0.4
 # Words of the longest n-grams.
 ORDER = 3
 # Text of a block; a longer document has a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 # Text whose n-grams one task counts, at the most.
 PART_BYTES = 4_000_000
+# Bits of an n-gram's hash. Of a hundred million million n-grams, about one in 700 shares its hash with another.
+HASH_BITS = 56
 # Bits of the hash by which a list of n-grams is split at a time.
 PART_BITS = 8
 PIECE = "list long, part long, size long, gaps binary, n binary"
@@ -107,13 +109,14 @@ class BlockGrams:
             gram = np.concatenate([single[:1], mixed(gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:])])
             self.ends.append(np.flatnonzero(in_doc >= before))
             hashes.append(gram[self.ends[-1]])
-        self.grams, places, self.n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        hashes_kept = np.concatenate(hashes) >> np.uint64(64 - HASH_BITS)
+        self.grams, places, self.n = np.unique(hashes_kept, return_inverse=True, return_counts=True)
         self.places = np.split(places, np.cumsum([len(h) for h in hashes])[:-1])
 
 
 def pieces(owner: int, path: int, level: int, bits: int, grams: np.ndarray, n: np.ndarray) -> pd.DataFrame:
     """A list of n-grams with equal leading bits, ``path``, split by the next bits of the hash."""
-    part = (grams >> np.uint64(64 - bits * (level + 1))) & np.uint64(2**bits - 1)
+    part = (grams >> np.uint64(HASH_BITS - bits * (level + 1))) & np.uint64(2**bits - 1)
     cuts = np.searchsorted(part, np.arange(2**bits + 1, dtype=np.uint64))
     rows = [
         (owner, (path << bits) + i, end - begin, packed(np.diff(grams[begin:end], prepend=np.uint64(0))), packed(n[begin:end]))
