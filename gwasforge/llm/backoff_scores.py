@@ -204,7 +204,7 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF, order: int = ORDE
     levels = 1
     while size > PART_BYTES << (PART_BITS * levels):
         levels += 1
-    counts = stored(gram_counts(block_pieces(blocks, order, PART_BITS), n_blocks, levels, PART_BITS), "gram-counts")
+    counts = gram_counts(block_pieces(blocks, order, PART_BITS), n_blocks, levels, PART_BITS)
     answers = counts.groupBy(F.col("list").alias("block")).agg(F.sort_array(F.collect_list(F.struct("part", "size", "counts"))).alias("told"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
