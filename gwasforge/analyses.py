@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gwasforge import config
 from gwasforge.jobs import _KEYED, _LISTED, _LOOKUP, every_study, panel, studies, table, variant_index
-from gwasforge.operators import association, finemap, harmonise, leads, quality
+from gwasforge.operators import association, colocalise, finemap, harmonise, leads, quality, randomisation
 from gwasforge.plans import delivery
 from gwasforge.schemas import STUDY_COLUMNS, STUDY_TYPES, ddl
 from gwasforge.sources import sinks
@@ -97,6 +97,16 @@ def credible_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return finemap.credible_sets(studies(spark, tables_dir))
 
 
+def colocalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two requested studies and every locus, the probability that one variant causes both signals."""
+    return colocalise.colocalisation(studies(spark, tables_dir), table(spark, tables_dir, "study_requests"))
+
+
+def mendelian_randomisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Causal effect of every study's trait on every other's, estimated from the first one's lead variants."""
+    return randomisation.mendelian_randomisation(studies(spark, tables_dir))
+
+
 # SQL statements of the results, over views named after the input tables.
 
 # Without n_hits, and only with leads that no stronger hit is near: the others need a loop.

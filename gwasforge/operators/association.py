@@ -53,18 +53,25 @@ def two_sided_p(z: pd.Series) -> pd.Series:
     return z.map(lambda value: math.erfc(abs(value) / math.sqrt(2)))
 
 
+def turned_effects(studies: DataFrame) -> DataFrame:
+    """Study rows with ``snpid`` and ``effect``, a struct of the effect ``b`` on the common allele and its ``se``.
+
+    Rows without a finite effect and a positive, finite standard error are left out.
+    """
+    usable = studies.where(is_finite("beta") & is_finite("se") & (F.col("se") > 0))
+    # Adding 0 makes a negative zero equal to zero.
+    turned = F.when(F.upper("alt") == common_allele(), F.col("beta")).otherwise(-F.col("beta")) + F.lit(0.0)
+    return with_variant_key(usable, pair_name=None).withColumn("effect", F.struct(turned.alias("b"), "se"))
+
+
 def meta_analysis(studies: DataFrame, requested: DataFrame) -> DataFrame:
     """Fixed-effect pooling of the requested studies, one row per variant.
 
     Rows without a finite effect and a positive, finite standard error are left
     out, and so is a study that gives several different effects for a variant.
     """
-    usable = studies.join(requested.select("study_id").distinct(), "study_id", "left_semi").where(
-        is_finite("beta") & is_finite("se") & (F.col("se") > 0))
-    # Adding 0 makes a negative zero equal to zero.
-    turned = F.when(F.upper("alt") == common_allele(), F.col("beta")).otherwise(-F.col("beta")) + F.lit(0.0)
-    effects = with_variant_key(usable, pair_name=None).select(
-        "study_id", "snpid", common_allele().alias("effect_allele"), F.struct(turned.alias("b"), "se").alias("effect"))
+    effects = turned_effects(studies.join(requested.select("study_id").distinct(), "study_id", "left_semi")).select(
+        "study_id", "snpid", common_allele().alias("effect_allele"), "effect")
     each = effects.groupBy("snpid", "effect_allele", "study_id").agg(
         F.min("effect").alias("effect"), F.max("effect").alias("other")).where("effect = other")
     weight = 1 / (F.col("effect.se") * F.col("effect.se"))

@@ -28,14 +28,18 @@ def strongest_apart(hits: pd.DataFrame, flank: int) -> pd.DataFrame:
 
 def independent_leads(studies: DataFrame, threshold: float = config.HIT_THRESHOLD,
                       flank: int = config.HIT_FLANK) -> DataFrame:
-    """``study_id, chrom, pos, snpid, pval, n_hits``: one row per neighbourhood of hits.
-
-    Rows of one variant count as one hit. Hits further apart than ``flank``
-    never touch each other, so each run of close hits is worked on by itself;
-    it holds at most the variants of one chromosome.
-    """
+    """``study_id, chrom, pos, snpid, pval, n_hits``: one row per neighbourhood of hits; rows of one variant count as one hit."""
     rows = significant(studies.select("study_id", "chrom", "pos", "ref", "alt", "pval"), threshold)
     hits = with_variant_key(rows, pair_name=None).groupBy("study_id", "chrom", "pos", "snpid").agg(F.min("pval").alias("pval"))
+    return leads_among(hits, flank)
+
+
+def leads_among(hits: DataFrame, flank: int = config.HIT_FLANK) -> DataFrame:
+    """The leads of ``study_id, chrom, pos, snpid, pval``, which has one row per study and variant.
+
+    Hits further apart than ``flank`` never touch each other, so each run of
+    close hits is worked on by itself; it holds at most the variants of one chromosome.
+    """
     along = Window.partitionBy("study_id", "chrom").orderBy("pos")
     apart = F.coalesce(F.col("pos") - F.lag("pos").over(along) > flank, F.lit(True))
     runs = hits.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(along))
