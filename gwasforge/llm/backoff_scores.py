@@ -43,12 +43,23 @@ PART_BYTES = 4_000_000
 HASH_BITS = 56
 # Bits of the hash by which a list of n-grams is split at a time.
 PART_BITS = 8
+# Texts are stored and moved once each, so a few CPU seconds more a gigabyte pay for a sixth less of both.
+ZSTD_LEVEL = 9
 PIECE = "list long, part long, size long, gaps binary, n binary"
 
 
+def squeezed(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=ZSTD_LEVEL).compress(data, asbytes=True)
+
+
 def packed(values: np.ndarray) -> bytes:
-    """64-bit integers as compressed bytes; those of equal weight stand together."""
-    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+    """64-bit integers as compressed bytes; those of equal weight stand together.
+
+    The lower halves are compressed apart from the upper ones: the hashes' are random, and would hide
+    the few values that the upper ones have.
+    """
+    planes = values.view(np.uint8).reshape(-1, 8).T
+    return squeezed(planes[:4].tobytes()) + squeezed(planes[4:].tobytes())
 
 
 def unpacked(data: bytes, length: int) -> np.ndarray:
@@ -65,7 +76,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         def row() -> pa.RecordBatch:
             data = ("\n".join(lines) + "\n").encode("utf-8", "surrogatepass")
             n_words = sum(line.count(" ") + 1 for line in lines if line)
-            words = pa.compress(data, "zstd", asbytes=True)
+            words = squeezed(data)
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, (block, ids, len(data), n_words, words)))], schema)
 
         schema = None
