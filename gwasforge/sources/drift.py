@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gwasforge import config
 from gwasforge.functions.paths import raw_study_id
 from gwasforge.schemas import STUDY_TYPES
 from gwasforge.sources.readers import list_objects, qualify, unescaped, validate_studies
+from gwasforge.sources.sinks import path_exists
 
 # Spark type names of Arrow's primitive types.
 _ARROW_NAMES = {
@@ -97,6 +99,35 @@ def scan_footers(files: DataFrame) -> DataFrame:
     return files.select("path").mapInArrow(footers, "path STRING, column STRING, type STRING")
 
 
+# What tells one state of a file from another.
+_FILE_STATE = ["path", "modification_time", "length"]
+
+
+def known_footers(files: DataFrame, cache: str) -> DataFrame:
+    """``path, column, type`` as ``scan_footers`` gives it, opening only files that ``cache`` does not know.
+
+    ``cache`` is a folder of this function's own, made by the first call. It
+    keeps the columns of each file by path, modification time and length, so a
+    file that was replaced is opened again. Calls may share it at the same time:
+    what two of them add twice does no harm.
+    """
+    spark = files.sparkSession
+    config.shared_dir(spark)
+    files = files.select(*_FILE_STATE).checkpoint()
+    schema = files.schema.add("column", "string").add("type", "string")
+    if path_exists(spark, f"{cache}/_SUCCESS"):
+        # Rows that were there before this call, in one fixed state.
+        known = spark.read.schema(schema).parquet(cache).join(files, _FILE_STATE, "left_semi").checkpoint()
+    else:
+        known = spark.createDataFrame([], schema)
+    new = files.join(known, _FILE_STATE, "left_anti").checkpoint()
+    if new.isEmpty():
+        return known.select("path", "column", "type")
+    opened = scan_footers(new).join(new, "path").select(*schema.names).checkpoint()
+    opened.write.mode("append").parquet(cache)
+    return known.unionByName(opened).select("path", "column", "type")
+
+
 def widened_schema(footers: DataFrame, required: Mapping[str, T.DataType],
                    not_in_files: Sequence[str] = ("study_id",)) -> T.StructType:
     """The merged read schema: required columns first (checked), then every extra column.
@@ -141,12 +172,15 @@ def data_files(listing: DataFrame) -> DataFrame:
                          & ~F.col("path").contains("/_temporary/"))
 
 
-def read_drifting_studies(spark: SparkSession, root: str) -> DataFrame:
+def read_drifting_studies(spark: SparkSession, root: str, schema_cache: str | None = None) -> DataFrame:
     """All study datasets under ``root`` as one table with widened, checked types.
 
     ``study_id`` comes from each file's dataset folder (``<root><id>.parquet/``).
+    With ``schema_cache``, a folder outside ``root`` that later reads name too, only
+    new and changed files are opened for their schema.
     """
-    footers = scan_footers(data_files(list_objects(spark, root))).checkpoint(eager=True)
+    files = data_files(list_objects(spark, root))
+    footers = known_footers(files, schema_cache) if schema_cache else scan_footers(files).checkpoint(eager=True)
     schema = widened_schema(footers, STUDY_TYPES)
     # Spark lists the data files itself; folders and files that start with "_" are not read.
     files = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.parquet")
