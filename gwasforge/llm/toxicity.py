@@ -23,6 +23,7 @@ from gwasforge.llm.storage import stored
 
 # Labelled texts that the classifier is fitted on, at the most.
 MAX_TRAINING_ROWS = 10_000
+# Voters of a model, the best ones first. Far more of them change next to no prediction.
 MAX_VOTERS = 200
 # Partitions of the training texts.
 SAMPLE_PARTS = 24
@@ -65,17 +66,17 @@ def voter_hits(text: str | None, voters: Container[str] | None = None, heads: Co
     return hits
 
 
-def hit_matrix(texts: list, voters: dict[str, int]) -> np.ndarray:
-    """Hits of all voters in all texts, at most ``MAX_HITS`` each."""
+def hit_matrix(texts: list, voters: dict[str, int], max_hits: int) -> np.ndarray:
+    """Hits of all voters in all texts, at most ``max_hits`` each."""
     hits = np.zeros((len(texts), len(voters)))
     heads = {name.removesuffix("+")[:HEAD] for name in voters}
     for row, text in enumerate(texts):
         for name, count in voter_hits(text, voters, heads).items():
-            hits[row, voters[name]] = min(count, MAX_HITS)
+            hits[row, voters[name]] = min(count, max_hits)
     return hits
 
 
-def find_voters(sample: DataFrame) -> list[str]:
+def find_voters(sample: DataFrame, max_voters: int, max_hits: int) -> list[str]:
     """Words and beginnings whose hits go best with the toxic mark in ``sample`` (text, toxic)."""
 
     def count(rows: Iterator[pd.DataFrame], known: set[str] | None) -> Iterator[pd.DataFrame]:
@@ -83,7 +84,7 @@ def find_voters(sample: DataFrame) -> list[str]:
         for batch in rows:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 for name, hits in voter_hits(text, known).items():
-                    hits = min(hits, MAX_HITS)
+                    hits = min(hits, max_hits)
                     row = sums.get(name)
                     if row is None:
                         row = sums[name] = [0, 0, 0, 0]
@@ -108,7 +109,7 @@ def find_voters(sample: DataFrame) -> list[str]:
     # Of names with the same hits, the longest says most precisely what was hit.
     named = sums.withColumn("fit", fit).groupBy("x", "xx", "xy", "fit").agg(F.max_by("name", F.struct(F.length("name"), "name")).alias("name"))
     best = named.where((F.col("fit") > 3 / np.sqrt(rows)) & (F.col("xy") >= MIN_PRECISION * F.col("x"))).orderBy(F.desc("fit"), "name")
-    return [row["name"] for row in best.limit(MAX_VOTERS).collect()]
+    return [row["name"] for row in best.limit(max_voters).collect()]
 
 
 def posterior_labels(votes: np.ndarray, marks: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -159,20 +160,24 @@ def fit_linear(features: np.ndarray, labels: np.ndarray, penalty: float = 0.5, r
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Voters with their weights, and the bias."""
+    """Voters with their weights, the bias, and the hits of a voter that count in one text."""
 
     weights: dict[str, float]
     bias: float
+    max_hits: int = MAX_HITS
 
     def score(self, texts: list) -> np.ndarray:
         voters = {name: i for i, name in enumerate(self.weights)}
-        odds = hit_matrix(texts, voters) @ np.array(list(self.weights.values())) + self.bias
+        odds = hit_matrix(texts, voters, self.max_hits) @ np.array(list(self.weights.values())) + self.bias
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_voters: int = MAX_VOTERS,
+          max_hits: int = MAX_HITS) -> ToxicityModel:
     """Fit the model on at most ``max_rows`` labelled documents that are not held out.
 
+    It has at most ``max_voters`` voters; more than ``max_hits`` hits of one in a text count as that many.
+
     Rows without a mark are left out. Without any toxic or any clean text, every
     text gets the share of toxic marks (one half if there are none) as its score.
     """
@@ -181,12 +186,12 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     texts = docs.select("doc_id", "text").join(F.broadcast(marks.limit(max_rows)), "doc_id")
     texts = texts.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(SAMPLE_PARTS)
     sample = stored(texts, "toxicity-sample")
-    names = find_voters(sample)
+    names = find_voters(sample, max_voters, max_hits)
     voters = {name: i for i, name in enumerate(names)}
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "hits": list(hit_matrix(batch["text"].tolist(), voters))})
+            yield pd.DataFrame({"toxic": batch["toxic"], "hits": list(hit_matrix(batch["text"].tolist(), voters, max_hits))})
 
     # One small row per training text.
     rows = sample.mapInPandas(vote, "toxic int, hits array<double>").toPandas()
@@ -196,7 +201,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         return ToxicityModel({}, float(np.log(share / (1 - share))))
     hits = np.array(rows["hits"].tolist())
     weights = fit_linear(hits, posterior_labels(hits >= 1, toxic))
-    return ToxicityModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]))
+    return ToxicityModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]), max_hits)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
