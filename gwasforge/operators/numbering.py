@@ -80,3 +80,18 @@ def number_in_place(df: DataFrame, group: str, name: str) -> DataFrame:
     starts = sized_broadcast(runs.select(group, "_part", "_first"), config.BROADCAST_MAX_ROWS)
     joined = placed.join(starts, [group, "_part"])
     return joined.select(*df.columns, (F.col("_place") - F.col("_first")).alias(name))
+
+
+def close_gaps(df: DataFrame, group: str, name: str, block: int = 100_000) -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... again after some were dropped, in the order of ``name``.
+
+    Rows are numbered within blocks of ``block`` old numbers, each shifted by the rows
+    in the blocks before it, so many tasks number a large group.
+    """
+    rows = df.withColumn("_block", F.floor(F.col(name) / block))
+    sizes = rows.groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(group, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_shift"))
+    place = F.row_number().over(Window.partitionBy(group, "_block").orderBy(name))
+    numbered = rows.withColumn(name, place).join(shifts, [group, "_block"])
+    return numbered.withColumn(name, F.col(name) + F.col("_shift")).select(*df.columns)

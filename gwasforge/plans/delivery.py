@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasforge.operators.filters import drop_missing_id_lines
-from gwasforge.operators.numbering import number_rows
+from gwasforge.operators.numbering import close_gaps
 from gwasforge.sources import sinks
 from gwasforge.sources.readers import read_lines
 
@@ -43,9 +43,7 @@ def clean_merged(merged: DataFrame, sep: str = "\t") -> DataFrame:
 
     The header stays line 1 and the other lines keep their order.
     """
-    kept = drop_missing_id_lines(merged, sep).withColumnRenamed("line_no", "_old")
-    renumbered = number_rows(kept, ["study_id", "_old"], "line_no", group="study_id")
-    return renumbered.select("study_id", "line_no", "line")
+    return close_gaps(drop_missing_id_lines(merged, sep), "study_id", "line_no").select("study_id", "line_no", "line")
 
 
 def deliver_merged(merged: DataFrame, root: str, compression: str | None = None) -> None:

@@ -5,7 +5,11 @@ import os
 import zipfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gwasforge import jobs
+from gwasforge.operators.numbering import close_gaps
+from gwasforge.plans import delivery
 from gwasforge.schemas import REGION_COLUMNS, SLIM_COLUMNS
 from tests.oracle import assert_same, duck, duck_rows
 from tests.textform import line_text
@@ -62,6 +66,25 @@ def test_merge_and_clean(spark, data_dir, scratch_dir):
     assert all(r.line == header for r in cleaned if r.line_no == 1)
 
 
+def test_cleaned_files_keep_their_order(spark, scratch_dir):
+    # 2,500 lines fill three pieces; every third line lacks its id.
+    lines = spark.range(1, 2501).select(
+        F.lit("S").alias("study_id"), F.col("id").alias("line_no"),
+        F.when(F.col("id") % 3 == 0, "\t1").otherwise(F.concat(F.lit("rs"), "id", F.lit("\t1"))).alias("line"))
+    want = [f"rs{n}\t1" for n in range(1, 2501) if n % 3]
+    spark.sparkContext.setJobGroup("cleaning", "")
+    cleaned = delivery.clean_merged(lines)
+    # The lines are not sampled, sorted or stored before their new numbers are asked for.
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("cleaning")
+    assert [tuple(r) for r in cleaned.orderBy("line_no").collect()] == [("S", n, t) for n, t in enumerate(want, 1)]
+    small_blocks = close_gaps(lines.where("line_no % 3 > 0"), "study_id", "line_no", block=7)
+    assert [r.line for r in small_blocks.orderBy("line_no").collect()] == want
+    delivery.deliver_merged(cleaned, os.path.join(scratch_dir, "out"))
+    [name] = [n for n in os.listdir(os.path.join(scratch_dir, "out", "study_id=S")) if n.startswith("part-")]
+    with open(os.path.join(scratch_dir, "out", "study_id=S", name)) as file:
+        assert file.read() == "".join(f"{t}\n" for t in want)
+
+
 def test_region_export_archives(spark, data_dir, scratch_dir):
     tables = os.path.join(data_dir, TABLES)
     dest = os.path.join(scratch_dir, "zips")
